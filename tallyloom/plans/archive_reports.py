@@ -62,3 +62,10 @@ def archive_to_columnar(spark: SparkSession, folder: str, target: str | None = N
     (archive.decode_archive(_lines(spark, folder))
      .write.mode("overwrite").parquet(target))
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) over a view of the archive lines.
+
+ARCHIVE_DUPLICATE_LINES_SQL = """
+SELECT min(line_id) AS first_line_id, line, count(*) AS copies FROM tweet_archive
+WHERE NOT regexp_full_match(line, '\\s*') GROUP BY line HAVING count(*) > 1"""
