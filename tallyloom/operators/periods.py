@@ -151,7 +151,9 @@ def salary_changes(salaries: DataFrame) -> DataFrame:
 
     One salary per (employee, start), the largest when several exist; rows
     with a NULL start or salary are ignored. The ratio is NULL when the
-    previous salary is zero.
+    previous salary is zero. The per-start aggregate runs first, so the
+    window sees at most one row per employee and calendar day however many
+    raw rows an employee has.
     """
     per_start = (salaries.where(F.col("from_date").isNotNull() & F.col("salary").isNotNull())
                  .groupBy("emp_no", "from_date").agg(F.max("salary").alias("salary")))
@@ -209,9 +211,10 @@ def employment_spans(salaries: DataFrame) -> DataFrame:
     """Merge each employee's overlapping or touching periods into spans.
 
     Periods are closed ranges ``[from_date, to_date]`` with ``from <= to``.
-    Identical rows are first counted together, then a running maximum of the
-    end over earlier periods marks where a new span starts (a gap), and a
-    running sum of those marks numbers the spans.
+    Identical rows are first counted together (so repeats never reach the
+    window), then a running maximum of the end over earlier periods marks
+    where a new span starts (a gap), and a running sum of those marks numbers
+    the spans.
     """
     periods = (salaries.where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
                               & (F.col("from_date") <= F.col("to_date")))

@@ -64,7 +64,7 @@ def archive_to_columnar(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) over a view of the archive lines.
+# Equivalent SQL (DuckDB) over a view of the archive lines.
 
 ARCHIVE_DUPLICATE_LINES_SQL = """
 SELECT min(line_id) AS first_line_id, line, count(*) AS copies FROM tweet_archive

@@ -123,7 +123,7 @@ def recurring_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return words.recurring_sentences(_sentences(spark, folder))
 
 
-# Reference SQL (DuckDB) stating what the reports above return, over views
+# Equivalent SQL (DuckDB) stating what the reports above return, over views
 # named after the tables. Used by the tests as independent oracles.
 
 _OCCURRENCES = """(SELECT seq, status_id, lang, author.id AS author_id, arrived_at, created_at,

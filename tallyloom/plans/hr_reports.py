@@ -95,7 +95,7 @@ def employee_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
-# Reference SQL (DuckDB) stating what the reports above return, over views
+# Equivalent SQL (DuckDB) stating what the reports above return, over views
 # named after the source tables. Used by the tests as independent oracles.
 
 CLOSED_PERIODS = "(SELECT emp_no, salary, from_date, to_date - 1 AS to_date FROM salaries_src)"

@@ -62,7 +62,7 @@ def test_malformed_lines(spark):
 
 
 def _py_decode(line, fold=True, wide=False):
-    """Plain-Python decoding of one archive line, used as the reference."""
+    """Plain-Python decoding of one archive line, used as the oracle."""
     if not line.strip():
         return "skip"
     try:
@@ -96,7 +96,7 @@ def _py_decode(line, fold=True, wide=False):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_decode_matches_python_reference(spark, data_dir, folder):
+def test_decode_matches_plain_python(spark, data_dir, folder):
     lines = spark.read.parquet(os.path.join(data_dir, folder, "tweet_archive.parquet"))
     got = {r[0]: tuple(r[1:]) for r in archive.decode_archive(lines).collect()}
     want = {}
