@@ -25,7 +25,7 @@ from tallyloom.functions.text import parse_record_line, record_line
 # Landing hour as folder text, e.g. '2016-10-16T09Z' (UTC, no ':' for Hadoop paths).
 _HOUR_TEXT = "yyyy-MM-dd'T'HH'Z'"
 # Record cut assumed before a batch's widest line is known.
-_ASSUMED_LINE_BYTES = 1024
+_ASSUMED_LINE_BYTES = 256
 
 
 def hour_text(ts) -> F.Column:

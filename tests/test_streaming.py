@@ -148,3 +148,17 @@ def test_landing_is_exactly_once_across_restarts(spark, scratch):
     rows = sorted((r.sentence_id, r.sentence) for r in
                   read_landed_table(spark, f"{scratch}/t").collect())
     assert rows == [(1, "one"), (1, "one"), (2, "two\tlines\n")]
+
+
+def test_wide_lines_are_recut_under_the_cap(spark, scratch):
+    land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
+    tags = [f"{i:03d}" + "w" * 400 for i in range(40)]
+    land.land(status_rows([(1, 0, "status", 1, tags)]), "h0")
+    run(spark, f"{scratch}/landing", f"{scratch}/w", max_file_bytes=2000)
+    files = cl.changelog_file_sizes(spark, f"{scratch}/w/out").collect()
+    assert sum(f.lines for f in files) == 40
+    assert all(f.bytes <= 2000 for f in files)
+    assert max(f.lines for f in files) > 1
+    final = cl.compact_changelog(cl.read_changelog(spark, f"{scratch}/w/out", "hashtag"),
+                                 "hashtag").collect()
+    assert sorted(r.hashtag for r in final) == sorted(tags)
