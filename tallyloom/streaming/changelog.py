@@ -11,8 +11,8 @@ hour). Text lines have no header or quoting. A batch is written with
 overwrite mode into its own folder, so a retried batch replaces exactly its own
 files. No text file exceeds ``max_file_bytes`` unless one line is larger:
 files are cut by record count, and if a batch holds lines too wide for the
-default cut, it is rewritten from its own files with a cut from its widest line. Parquet suits
-keys that may hold newlines (words).
+default cut, it is rewritten from its own files with a cut from its widest
+line. Parquet suits keys that may hold newlines (words).
 """
 
 from __future__ import annotations

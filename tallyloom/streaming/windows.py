@@ -1,10 +1,13 @@
 """Event-time hashtag counts per hour, with a watermark for late statuses.
 
 Counts are kept per tumbling hour of ``created_at``. The watermark trails the
-latest creation time seen by ``delay``; a status created before the watermark
-when it lands is dropped, and hours behind the watermark leave the state, so
-state stays bounded however long the stream runs. Updates are written as a
-Parquet changelog; its latest row per (hour, hashtag) is the final count.
+latest creation time seen by ``delay`` and advances between micro-batches.
+Hours behind the watermark leave the state, so state stays bounded however
+long the stream runs, and a status created before the watermark is dropped.
+As Spark does for every stateful operator, rows are judged late against the
+watermark of the previous batch, one batch behind the one that evicts state.
+Updates are written as a Parquet changelog; its latest row per (hour, hashtag)
+is the final count.
 """
 
 from __future__ import annotations

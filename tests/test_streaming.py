@@ -162,3 +162,28 @@ def test_wide_lines_are_recut_under_the_cap(spark, scratch):
     final = cl.compact_changelog(cl.read_changelog(spark, f"{scratch}/w/out", "hashtag"),
                                  "hashtag").collect()
     assert sorted(r.hashtag for r in final) == sorted(tags)
+
+
+def test_watermark_drops_statuses_landing_too_late(spark, scratch):
+    from tallyloom.streaming.windows import read_hourly_counts, start_hourly_counts
+
+    schema = STATUS_SCHEMA + ", created_at timestamp"
+
+    def row(seq, landed_h, created_min, tag):
+        return (seq, T0 + dt.timedelta(hours=landed_h), "status", seq,
+                {"hashtags": [{"text": tag}]}, T0 + dt.timedelta(minutes=created_min))
+
+    land = Landing(spark, f"{scratch}/landing", schema)
+    land.land([row(1, 0, 1, "a"), row(2, 0, 1, "a")], "h0")
+    land.land([row(3, 3, 181, "a")], "h3")
+    # Spark drops a late row by the watermark of the previous batch: here
+    # 02:01 is in force from the batch after h4 on.
+    land.land([row(4, 4, 121, "b")], "h4")
+    land.land([row(5, 5, 1, "a"), row(6, 5, 90, "c"), row(7, 5, 150, "d")], "h5")
+    stream = read_landed(spark, f"{scratch}/landing", schema, max_files_per_trigger=1)
+    q = start_hourly_counts(spark, stream, f"{scratch}/w/out", f"{scratch}/w/cp",
+                            delay="1 hour", state_partitions=2)
+    q.awaitTermination()
+    got = sorted((r.window_start.hour, r.hashtag, r["count"]) for r in
+                 read_hourly_counts(spark, f"{scratch}/w/out").collect())
+    assert got == [(0, "a", 2), (2, "b", 1), (2, "d", 1), (3, "a", 1)]
