@@ -55,7 +55,7 @@ def running_counts(events: DataFrame, key: str) -> DataFrame:
 
 
 def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: str,
-                    checkpoint: str, prefix: str, fmt: str = "text",
+                    checkpoint: str, prefix: str = "twitter-stream", fmt: str = "text",
                     max_file_bytes: int = 10 * 1024 * 1024,
                     state_partitions: int | None = None,
                     available_now: bool = True,
@@ -81,7 +81,15 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
         return writer.start()
 
 
-def start_debug_sink(updates: DataFrame, num_rows: int = 50) -> StreamingQuery:
-    """Print each batch's updated counts to the console, for manual runs."""
-    return (updates.writeStream.outputMode("update").format("console")
-            .option("numRows", str(num_rows)).option("truncate", "false").start())
+def start_debug_sink(updates: DataFrame, num_rows: int = 50,
+                     capture_as: str | None = None) -> StreamingQuery:
+    """Print each batch's updated counts to the console, for manual runs.
+
+    With ``capture_as`` the updates are kept instead in an in-memory table of
+    that name on the driver -- only for small local runs and tests.
+    """
+    writer = updates.writeStream.outputMode("update")
+    if capture_as:
+        return writer.format("memory").queryName(capture_as).start()
+    return (writer.format("console").option("numRows", str(num_rows))
+            .option("truncate", "false").start())

@@ -187,3 +187,52 @@ def test_watermark_drops_statuses_landing_too_late(spark, scratch):
     got = sorted((r.window_start.hour, r.hashtag, r["count"]) for r in
                  read_hourly_counts(spark, f"{scratch}/w/out").collect())
     assert got == [(0, "a", 2), (2, "b", 1), (2, "d", 1), (3, "a", 1)]
+
+
+# Made-up raw sample-stream objects: statuses, a deletion notice, a limit
+# notice, a '#word' that is not an entity and a redelivered status.
+RAW_FILES = [
+    ['{"id":1,"entities":{"hashtags":[{"text":"spark"},{"text":"data"},{"text":"spark"}]}}',
+     '{"id":2,"entities":{"hashtags":[]}}'],
+    ['{"id":3,"entities":{"hashtags":[{"text":"Spark"},{"text":"data"}]}}',
+     '{"delete":{"status":{"id":1}}}', '{"id":4,"text":"#notanentity"}'],
+    ['{"limit":{"track":5}}',
+     '{"id":5,"entities":{"hashtags":[{"text":"spark"},{"text":"café"}]}}',
+     '{"id":5,"entities":{"hashtags":[{"text":"spark"},{"text":"café"}]}}'],
+]
+
+
+def test_raw_json_statuses_stream_into_the_changelog(spark, scratch):
+    from tallyloom.sources.feeds import RAW_STATUS_DDL, normalize_raw_statuses
+
+    landing = f"{scratch}/raw"
+    os.makedirs(landing)
+    for h, lines in enumerate(RAW_FILES):
+        path = os.path.join(landing, f"status_{h}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        stamp = (T0 + dt.timedelta(hours=h, minutes=5)).timestamp()
+        os.utime(path, (stamp, stamp))
+    raw = read_landed(spark, landing, RAW_STATUS_DDL, fmt="json", max_files_per_trigger=1)
+    q = start_changelog(spark, hashtag_events(normalize_raw_statuses(raw)), "hashtag",
+                        f"{scratch}/w/out", f"{scratch}/w/cp", state_partitions=2)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert changelog_rows(spark, f"{scratch}/w") == [
+        (0, "data", 1), (0, "spark", 2), (1, "Spark", 1), (1, "data", 2),
+        (2, "café", 2), (2, "spark", 4)]
+
+
+def test_debug_sink_captures_updates(spark, scratch):
+    from tallyloom.streaming.counts import running_counts, start_debug_sink
+
+    land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
+    land.land(status_rows(BATCHES[0]), "h0")
+    land.land(status_rows(BATCHES[1]), "h1")
+    stream = read_landed(spark, f"{scratch}/landing", STATUS_SCHEMA, max_files_per_trigger=1)
+    q = start_debug_sink(running_counts(hashtag_events(stream), "hashtag"),
+                         capture_as="debug_updates")
+    q.processAllAvailable()
+    q.stop()
+    rows = sorted((r.hashtag, r["count"]) for r in spark.table("debug_updates").collect())
+    assert rows == [("Spark", 1), ("data", 1), ("data", 2), ("spark", 2)]
