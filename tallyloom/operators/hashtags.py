@@ -12,7 +12,7 @@ so a hashtag or author that dominates the feed is summed map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import utc_hour
@@ -155,3 +155,25 @@ def late_statuses(feed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     return (statuses(feed).where(delay_us > max_delay_seconds * 1_000_000)
             .select("seq", "status_id", "created_at", "arrived_at",
                     F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds")))
+
+
+def top_hashtags_per_hour(feed: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most used hashtags of each UTC landing hour, ranked.
+
+    The rank filter lets Spark keep only the best ``n`` rows per hour in each
+    task before the shuffle (a window group limit), so an hour with many
+    distinct hashtags never ships them all to one task.
+    """
+    hourly = count_by(hashtag_occurrences(feed, "arrived_at").select(
+        utc_hour("arrived_at").alias("hour_start"), "hashtag"), "hour_start", "hashtag")
+    order = Window.partitionBy("hour_start").orderBy(F.col("count").desc(), F.col("hashtag"))
+    return (hourly.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= n)
+            .select("hour_start", "rank", "hashtag", "count"))
+
+
+def hashtag_lifetimes(feed: DataFrame) -> DataFrame:
+    """Per hashtag: first and last landing time and total occurrences."""
+    return (hashtag_occurrences(feed, "arrived_at").groupBy("hashtag")
+            .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("count")))

@@ -90,6 +90,14 @@ def late_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.late_statuses(_statuses(spark, folder))
 
 
+def top_hashtags_per_hour(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return hashtags.top_hashtags_per_hour(_statuses(spark, folder), n)
+
+
+def hashtag_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hashtag_lifetimes(_statuses(spark, folder))
+
+
 def hashtag_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return trends.hashtag_trend_forecast(_statuses(spark, folder))
 
@@ -222,3 +230,16 @@ RECURRING_SENTENCES_SQL = """
 SELECT sentence, count(*) AS rows, count(DISTINCT sentence_id) AS messages FROM sentence_feed
 WHERE sentence IS NOT NULL AND NOT regexp_full_match(sentence, '\\s*')
 GROUP BY sentence HAVING count(*) > 1"""
+
+TOP_HASHTAGS_PER_HOUR_SQL = f"""
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, hashtag, count FROM (
+  SELECT hour_start, hashtag, count,
+         row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, hashtag) AS rank
+  FROM (SELECT to_timestamp(floor(epoch(arrived_at) / 3600) * 3600) AS hour_start, hashtag,
+               count(*) AS count
+        FROM {_OCCURRENCES} GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+HASHTAG_LIFETIMES_SQL = f"""
+SELECT hashtag, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen, count(*) AS count
+FROM {_OCCURRENCES} GROUP BY hashtag"""

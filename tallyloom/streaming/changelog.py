@@ -17,7 +17,7 @@ line. Parquet suits keys that may hold newlines (words).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import parse_record_line, record_line
@@ -126,6 +126,18 @@ def compact_changelog(changelog: DataFrame, key: str) -> DataFrame:
     return changelog.groupBy(key).agg(F.max_by("count", "batch_start").alias("count"))
 
 
+def hourly_increments(changelog: DataFrame, key: str) -> DataFrame:
+    """Occurrences per landing hour and key, recovered from a changelog.
+
+    Each changelog row holds a running total; the difference to the key's
+    previous row is what that batch added. The window holds one row per key
+    and batch, so its size is bounded by the number of batches, not by data.
+    """
+    previous = F.lag("count").over(Window.partitionBy(key).orderBy("batch_start"))
+    return changelog.select(F.col("batch_start").alias("hour_start"), key,
+                            (F.col("count") - F.coalesce(previous, F.lit(0))).alias("count"))
+
+
 def changelog_file_sizes(spark: SparkSession, path: str, prefix: str = "twitter-stream"
                          ) -> DataFrame:
     """One row per changelog text file: full name, size in bytes, line count."""

@@ -236,3 +236,19 @@ def test_debug_sink_captures_updates(spark, scratch):
     q.stop()
     rows = sorted((r.hashtag, r["count"]) for r in spark.table("debug_updates").collect())
     assert rows == [("Spark", 1), ("data", 1), ("data", 2), ("spark", 2)]
+
+
+def test_hourly_increments_from_the_changelog(spark, scratch):
+    from tallyloom.operators.trends import hourly_landing_counts
+
+    land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
+    rows = []
+    for i, b in enumerate(BATCHES):
+        land.land(status_rows(b), f"h{i}")
+        rows += status_rows(b)
+    run(spark, f"{scratch}/landing", f"{scratch}/w")
+    got = sorted(map(tuple, cl.hourly_increments(
+        cl.read_changelog(spark, f"{scratch}/w/out", "hashtag"), "hashtag").collect()))
+    want = sorted(map(tuple, hourly_landing_counts(
+        spark.createDataFrame(rows, STATUS_SCHEMA)).collect()))
+    assert got == want
