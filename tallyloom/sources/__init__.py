@@ -1,10 +1,11 @@
 """Readers and writers: given tables, JDBC or exported sources, archive folders."""
 
-from tallyloom.sources.feeds import RAW_STATUS_DDL, normalize_raw_statuses
+from tallyloom.sources.feeds import RAW_STATUS_DDL, normalize_raw_statuses, sentences_from_text
 from tallyloom.sources.jdbc import JdbcSource, ParquetExportSource, range_predicates
 from tallyloom.sources.tables import (RcfileUnavailable, ensure_database, read_table,
                                       write_table)
 
-__all__ = ["RAW_STATUS_DDL", "normalize_raw_statuses", "JdbcSource", "ParquetExportSource",
+__all__ = ["RAW_STATUS_DDL", "normalize_raw_statuses", "sentences_from_text",
+           "JdbcSource", "ParquetExportSource",
            "range_predicates", "RcfileUnavailable", "ensure_database", "read_table",
            "write_table"]

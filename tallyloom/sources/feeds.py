@@ -1,4 +1,8 @@
-"""Feed layouts: raw sample-stream JSON to the landed status feed layout.
+"""Feed layouts: raw landed files to the layouts the stream jobs read.
+
+Sentences may land as plain text, one message per line; they become rows with
+a ``sentence`` and the file's landing time. (Messages that contain newlines
+must land as Parquet instead, since a text line cannot hold them.)
 
 A raw sample stream delivers statuses and notices as separate JSON objects: a
 status has an ``id``; a notice is an object with a single ``delete``,
@@ -48,3 +52,10 @@ def normalize_raw_statuses(raw: DataFrame, arrived_at: str | None = None) -> Dat
         F.col("retweeted_status.id").alias("retweet_of_id"),
         F.col("delete.status.id").alias("deleted_status_id"),
         F.col("limit.track").alias("limit_track"))
+
+
+def sentences_from_text(lines: DataFrame, arrived_at: str | None = None) -> DataFrame:
+    """Rows of a text file source as sentences with their landing time."""
+    landed = (F.col(arrived_at) if arrived_at
+              else F.col("_metadata.file_modification_time"))
+    return lines.select(landed.alias("arrived_at"), F.col("value").alias("sentence"))

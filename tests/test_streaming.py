@@ -252,3 +252,31 @@ def test_hourly_increments_from_the_changelog(spark, scratch):
     want = sorted(map(tuple, hourly_landing_counts(
         spark.createDataFrame(rows, STATUS_SCHEMA)).collect()))
     assert got == want
+
+
+def test_text_sentences_stream_word_counts(spark, scratch):
+    from tallyloom.sources.feeds import sentences_from_text
+
+    landing = f"{scratch}/text"
+    os.makedirs(landing)
+    batches = [["the cow jumped over the moon",
+                "the man went to the store and bought some candy",
+                "four score and seven years ago"], ["how many apples can you eat"]]
+    for h, lines in enumerate(batches):
+        path = os.path.join(landing, f"sentences_{h}.txt")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        stamp = (T0 + dt.timedelta(hours=h, minutes=5)).timestamp()
+        os.utime(path, (stamp, stamp))
+    lines = read_landed(spark, landing, "value STRING", fmt="text", max_files_per_trigger=1)
+    q = start_changelog(spark, word_events(sentences_from_text(lines)), "word",
+                        f"{scratch}/w/out", f"{scratch}/w/cp", prefix="word-counts",
+                        fmt="parquet", state_partitions=2)
+    q.awaitTermination()
+    rows = cl.read_changelog(spark, f"{scratch}/w/out", "word", "word-counts", "parquet")
+    per_batch = {}
+    for r in rows.collect():
+        per_batch[r.batch_start.hour] = per_batch.get(r.batch_start.hour, 0) + 1
+    assert per_batch == {0: 18, 1: 6}
+    final = dict(map(tuple, cl.compact_changelog(rows, "word").collect()))
+    assert sum(final.values()) == 28 and final["the"] == 4 and final["and"] == 2
