@@ -126,3 +126,38 @@ def test_duplicate_lines(spark):
     df = lines_df(spark, ["a", "b", "a", " ", " ", "a"])
     got = [(r.first_line_id, r.line, r.copies) for r in archive.duplicate_lines(df).collect()]
     assert got == [(0, "a", 3)]
+
+
+def _py_day(text):
+    import datetime as dt
+    if not isinstance(text, str):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%a %b %d %H:%M:%S %z %Y").astimezone(
+            dt.timezone.utc).date()
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_counts_and_malformed_match_python(spark, data_dir, folder):
+    import collections
+
+    lines = spark.read.parquet(os.path.join(data_dir, folder, "tweet_archive.parquet"))
+    want_days = collections.Counter()
+    want_bad = set()
+    for r in lines.collect():
+        d = _py_decode(r.line)
+        if d == "skip":
+            continue
+        want_days[_py_day(d[0])] += 1
+        try:
+            ok = isinstance(json.loads(r.line), dict)
+        except ValueError:
+            ok = False
+        if not ok:
+            want_bad.add(r.line_id)
+    got_days = {r.day: r.tweets for r in
+                archive.daily_tweet_counts(archive.decode_archive(lines)).collect()}
+    assert got_days == dict(want_days)
+    assert {r.line_id for r in archive.malformed_lines(lines).collect()} == want_bad
