@@ -144,3 +144,18 @@ def test_late_statuses_and_notices(spark):
 def test_split_keeps_no_break_space(spark):
     df = spark.createDataFrame([("a b c",)], "s string")
     assert df.select(split_on_spaces("s")).collect()[0][0] == ["a b", "c"]
+
+
+def test_hashtag_heavy_hitters_under_a_dominant_tag(spark, data_dir):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.1", "status_feed.parquet"))
+    occ = hashtags.hashtag_occurrences(feed)
+    exact = {r.hashtag: r["count"] for r in hashtags.hashtag_counts(feed).collect()}
+    n = sum(exact.values())
+    hitters = {r.hashtag: r.est_count for r in sketches.heavy_hitters(occ, "hashtag").collect()}
+    assert max(exact, key=exact.get) in hitters
+    for tag, c in exact.items():
+        assert (tag in hitters) if c >= 0.001 * n else True
+        assert (tag not in hitters) if c < 0.0005 * n else True
+    assert all(abs(e - exact[t]) <= 0.0005 * n for t, e in hitters.items())
+    est = sketches.approx_distinct(occ, "hashtag", "d").collect()[0].d
+    assert abs(est - len(exact)) <= 0.05 * len(exact)
