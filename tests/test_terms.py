@@ -159,3 +159,25 @@ def test_hashtag_heavy_hitters_under_a_dominant_tag(spark, data_dir):
     assert all(abs(e - exact[t]) <= 0.0005 * n for t, e in hitters.items())
     est = sketches.approx_distinct(occ, "hashtag", "d").collect()[0].d
     assert abs(est - len(exact)) <= 0.05 * len(exact)
+
+
+def test_trend_forecast_on_a_feed_matches_brute_force(spark, data_dir):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "status_feed.parquet"))
+    series = collections.Counter()
+    for r in feed.where("kind = 'status'").collect():
+        hour = int(r.arrived_at.timestamp()) // 3600
+        for h in (r.entities.hashtags if r.entities else []):
+            series[(h.text, hour)] += 1
+    want = {}
+    xs = list(range(-5, 1))
+    for (tag, hour), c in series.items():
+        ys = [series.get((tag, hour + x), 0) for x in xs]
+        mx, my = sum(xs) / 6, sum(ys) / 6
+        slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / 17.5
+        if slope > 0:
+            want[(tag, hour)] = (c, slope, max(0.0, my + slope * (1 - mx)))
+    got = {(r.hashtag, int(r.hour_start.timestamp()) // 3600): (r["count"], r.trend, r.forecast)
+           for r in trends.hashtag_trend_forecast(feed).collect()}
+    assert got.keys() == want.keys()
+    for k, (c, slope, fc) in want.items():
+        assert got[k][0] == c and abs(got[k][1] - slope) < 1e-9 and abs(got[k][2] - fc) < 1e-9

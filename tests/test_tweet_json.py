@@ -161,3 +161,18 @@ def test_daily_counts_and_malformed_match_python(spark, data_dir, folder):
                 archive.daily_tweet_counts(archive.decode_archive(lines)).collect()}
     assert got_days == dict(want_days)
     assert {r.line_id for r in archive.malformed_lines(lines).collect()} == want_bad
+
+
+def test_author_queries_match_python(spark, data_dir):
+    import collections
+
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "tweet_archive.parquet"))
+    decoded = [d for d in (_py_decode(r.line) for r in lines.collect()) if d != "skip"]
+    per_author = collections.Counter(d[6] for d in decoded if d[6] is not None)
+    got = {r.screenname: r.tweets for r in
+           archive.tweets_per_author(archive.decode_archive(lines)).collect()}
+    assert got == dict(per_author)
+    wren = sorted((d for d in decoded if d[6] == "Wren_Halloway"), key=str)
+    got_wren = sorted(map(tuple, archive.tweets_by_author(archive.decode_archive(lines),
+                                                          "Wren_Halloway").collect()), key=str)
+    assert got_wren == wren and len(wren) > 0
