@@ -8,10 +8,11 @@ The archive's declared layout is::
 
 Spark's JSON reader matches keys case-sensitively, so ``screenName`` would read
 as NULL. Here each object is parsed once into ``map<string,string>`` (non-string
-JSON values arrive as their JSON text) and every declared field takes the last
-entry whose key matches, ignoring case when ``fold_keys`` is set. Everything
-stays inside Spark's JSON parser and higher-order functions: no Python runs per
-line.
+JSON values arrive as their JSON text); its keys are lower-cased once when
+``fold_keys`` is set, and every declared field takes the value of the last
+matching key, found with ``array_position`` on the reversed key list.
+Everything stays inside Spark's JSON parser and code-generated expressions: no
+Python runs per line.
 """
 
 from __future__ import annotations
@@ -32,31 +33,41 @@ _MAP = "map<string,string>"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def _object_entries(text: Column) -> Column:
-    """Key/value entries of a JSON object text in line order, NULL otherwise."""
-    return F.map_entries(F.from_json(text, _MAP))
+def _object_map(text: Column) -> Column:
+    """Key/value map of a JSON object text (last of equal keys wins), NULL otherwise."""
+    return F.from_json(text, _MAP)
 
 
-def _last_match(entries: Column, name: str, fold_keys: bool) -> Column:
-    if fold_keys:
-        matches = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-    else:
-        matches = F.filter(entries, lambda e: e["key"] == F.lit(name))
-    return F.try_element_at(matches, F.lit(-1)).getField("value")
-
-
-def is_json_object(line: Column | str) -> Column:
-    """True when the whole line is exactly one JSON object.
+def whole_line_object(line: Column | str) -> Column:
+    """The line's JSON object as a map when the line is exactly one object, else NULL.
 
     ``from_json`` alone accepts trailing text after the first object, so the
-    line is also parsed as the only element of a JSON array, which fails on
-    anything after the object; the closing brace must end the line.
+    line is parsed once as the only element of a JSON array: text after the
+    object makes the array invalid, a second value makes it longer than one,
+    and a bare value is not a map.
     """
     line = F.col(line) if isinstance(line, str) else line
-    as_array = F.concat(F.lit("["), line, F.lit("]"))
-    return (F.coalesce(F.json_array_length(as_array) == 1, F.lit(False))
-            & line.rlike(r"\}\s*$")
-            & F.from_json(line, _MAP).isNotNull())
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_MAP}>")
+    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+
+
+def _lookup_arrays(obj: Column, fold_keys: bool) -> tuple[Column, Column]:
+    """Keys (lower-cased when folding) and values of a map, last entry first."""
+    keys = F.map_keys(obj)
+    if fold_keys:
+        keys = F.transform(keys, lambda k: F.lower(k))
+    return F.reverse(keys), F.reverse(F.map_values(obj))
+
+
+def _last_match(keys: Column, values: Column, name: str) -> Column:
+    """Value of the last entry whose key is ``name`` (arrays are last-first)."""
+    at = F.array_position(keys, F.lit(name))
+    return F.when(at > 0, F.element_at(values, at.cast("int")))
+
+
+def is_json_object(line: Column | str) -> Column:
+    """True when the whole line is exactly one JSON object."""
+    return F.coalesce(whole_line_object(line).isNotNull(), F.lit(False))
 
 
 def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
@@ -75,22 +86,25 @@ def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
     """
     line = F.col(line_col)
     parsed = (lines.where(~blank_text(line))
-              .select(*keep, F.when(is_json_object(line), _object_entries(line))
-                      .alias("_top")))
-    top = F.col("_top")
-    with_user = parsed.select(
+              .select(*keep, whole_line_object(line).alias("_top")))
+    top_keys, top_values = _lookup_arrays(F.col("_top"), fold_keys)
+    top = parsed.select(*keep, top_keys.alias("_tk"), top_values.alias("_tv"))
+    tk, tv = F.col("_tk"), F.col("_tv")
+    with_user = top.select(
         *keep,
-        *[_last_match(top, f, fold_keys).alias(f) for f in TWEET_FIELDS],
-        _object_entries(_last_match(top, "user", fold_keys)).alias("_user"))
-    user = F.col("_user")
-    flag = _last_match(user, "geoenabled", fold_keys)
-    uid = _last_match(user, "id", fold_keys)
+        *[_last_match(tk, tv, f).alias(f) for f in TWEET_FIELDS],
+        _object_map(_last_match(tk, tv, "user")).alias("_user"))
+    user_keys, user_values = _lookup_arrays(F.col("_user"), fold_keys)
+    users = with_user.select(*keep, *TWEET_FIELDS, user_keys.alias("_uk"),
+                             user_values.alias("_uv"))
+    uk, uv = F.col("_uk"), F.col("_uv")
+    flag = _last_match(uk, uv, "geoenabled")
+    uid = _last_match(uk, uv, "id")
     id_type = "bigint" if wide_ids else "int"
-    return with_user.select(
+    return users.select(
         *keep,
         *TWEET_FIELDS,
         F.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False))
          .alias("geoenabled"),
         F.when(uid.rlike(_INTEGER_TEXT), uid.try_cast(id_type)).alias("user_id"),
-        *[_last_match(user, f, fold_keys).alias(f)
-          for f in ("name", "screenname", "userlocation")])
+        *[_last_match(uk, uv, f).alias(f) for f in ("name", "screenname", "userlocation")])
