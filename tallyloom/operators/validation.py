@@ -19,17 +19,29 @@ def _reasons(*flags: tuple[Column, str]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in flags]))
 
 
-def _split(rows: DataFrame, keys: tuple[str, ...], reasons: Column
-           ) -> tuple[DataFrame, DataFrame]:
-    flagged = rows.select(*keys, "copies", reasons.alias("reasons"))
-    quarantined = flagged.select(*keys, F.explode("reasons").alias("reason"), "copies")
-    clean = flagged.where(F.size("reasons") == 0).select(*keys)
-    return quarantined, clean
+def quarantined_rows(flagged: DataFrame, keys) -> DataFrame:
+    """One row per flagged row and reason, with the row's copies."""
+    return flagged.select(*keys, F.explode("reasons").alias("reason"), "copies")
+
+
+def clean_rows(flagged: DataFrame, keys) -> DataFrame:
+    """Distinct rows with no reason (such a row occurs once)."""
+    return flagged.where(F.size("reasons") == 0).select(*keys)
+
+
+def _flag(rows: DataFrame, keys: tuple[str, ...], reasons: Column) -> DataFrame:
+    return rows.select(*keys, "copies", reasons.alias("reasons"))
 
 
 def validate_salaries(employees: DataFrame, salaries: DataFrame
                       ) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, clean) salary rows.
+    """(quarantined, clean) salary rows; see :func:`flag_salaries`."""
+    flagged = flag_salaries(employees, salaries)
+    return quarantined_rows(flagged, SALARY_COLUMNS), clean_rows(flagged, SALARY_COLUMNS)
+
+
+def flag_salaries(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Distinct salary rows with ``copies`` and the array of ``reasons`` that apply.
 
     Reasons: ``null_field`` (salary, from_date or to_date NULL),
     ``end_before_start``, ``orphan`` (employee number unknown), ``repeated``
@@ -56,12 +68,19 @@ def validate_salaries(employees: DataFrame, salaries: DataFrame
         (F.col("_known").isNull(), "orphan"),
         (F.col("copies") > 1, "repeated"),
         (salary.isNotNull() & (F.col("_salaries") > 1), "conflicting_salary"))
-    return _split(joined, SALARY_COLUMNS, reasons)
+    return _flag(joined, SALARY_COLUMNS, reasons)
 
 
 def validate_employees(employees: DataFrame, salaries: DataFrame
                        ) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, clean) employee rows.
+    """(quarantined, clean) employee rows; see :func:`flag_employees`."""
+    flagged = flag_employees(employees, salaries)
+    return (quarantined_rows(flagged, EMPLOYEE_COLUMNS),
+            clean_rows(flagged, EMPLOYEE_COLUMNS))
+
+
+def flag_employees(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Distinct employee rows with ``copies`` and the array of ``reasons`` that apply.
 
     Reasons: ``null_field`` (birth_date, first_name, last_name or gender NULL),
     ``repeated``, ``conflicting`` (another row with the same employee number
@@ -80,4 +99,4 @@ def validate_employees(employees: DataFrame, salaries: DataFrame
         (F.col("_variants") > 1, "conflicting"),
         (gender.isNotNull() & ~gender.isin("M", "F"), "bad_gender"),
         (F.col("_paid").isNull(), "no_salary"))
-    return _split(joined, EMPLOYEE_COLUMNS, reasons)
+    return _flag(joined, EMPLOYEE_COLUMNS, reasons)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import periods, validation
@@ -68,31 +69,39 @@ def salary_changes(spark: SparkSession, folder: str) -> DataFrame:
     return periods.salary_changes(_salaries(spark, folder))
 
 
+def _write_split(spark: SparkSession, flagged: DataFrame, keys, name: str) -> DataFrame:
+    """Write quarantined and clean rows to two tables; return the quarantine table.
+
+    The flagged rows feed both writes, so they are kept (memory, spilling to
+    disk) for the second write instead of being recomputed; a lost block is
+    rebuilt from lineage.
+    """
+    wh = open_warehouse(spark)
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = write_table(spark, validation.quarantined_rows(flagged, keys), wh.database,
+                            f"{name}_quarantine", wh.location(f"{name}_quarantine"),
+                            "parquet")
+        write_table(spark, validation.clean_rows(flagged, keys), wh.database,
+                    f"{name}_clean", wh.location(f"{name}_clean"), "parquet")
+    finally:
+        flagged.unpersist()
+    return spark.table(table)
+
+
 def salary_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine bad salary rows to a side table and clean rows to another.
 
     Returns the quarantine table: one row per distinct bad row and reason.
     """
-    quarantined, clean = validation.validate_salaries(_employees(spark, folder),
-                                                      _salaries(spark, folder))
-    wh = open_warehouse(spark)
-    name = write_table(spark, quarantined, wh.database, "salaries_quarantine",
-                       wh.location("salaries_quarantine"), "parquet")
-    write_table(spark, clean, wh.database, "salaries_clean", wh.location("salaries_clean"),
-                "parquet")
-    return spark.table(name)
+    flagged = validation.flag_salaries(_employees(spark, folder), _salaries(spark, folder))
+    return _write_split(spark, flagged, validation.SALARY_COLUMNS, "salaries")
 
 
 def employee_rows_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine bad employee rows to a side table; returns that table."""
-    quarantined, clean = validation.validate_employees(_employees(spark, folder),
-                                                       _salaries(spark, folder))
-    wh = open_warehouse(spark)
-    name = write_table(spark, quarantined, wh.database, "employees_quarantine",
-                       wh.location("employees_quarantine"), "parquet")
-    write_table(spark, clean, wh.database, "employees_clean", wh.location("employees_clean"),
-                "parquet")
-    return spark.table(name)
+    flagged = validation.flag_employees(_employees(spark, folder), _salaries(spark, folder))
+    return _write_split(spark, flagged, validation.EMPLOYEE_COLUMNS, "employees")
 
 
 # Equivalent SQL (DuckDB) stating what the reports above return, over views
