@@ -280,3 +280,41 @@ def test_text_sentences_stream_word_counts(spark, scratch):
     assert per_batch == {0: 18, 1: 6}
     final = dict(map(tuple, cl.compact_changelog(rows, "word").collect()))
     assert sum(final.values()) == 28 and final["the"] == 4 and final["and"] == 2
+
+
+def test_stream_sketches_keep_their_bounds(spark, data_dir, scratch):
+    import collections
+
+    from pyspark.sql import functions as F
+
+    from tallyloom.streaming.sketches import read_distinct, read_heavy_hitters, start_sketches
+
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.01", "status_feed.parquet"))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    cuts = [dt.datetime(2016, 10, d, tzinfo=dt.timezone.utc) for d in (16, 18, 21, 24)]
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        tmp = f"{scratch}/part{i}"
+        (feed.where((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
+         .coalesce(1).write.parquet(tmp))
+        part = next(f for f in os.listdir(tmp) if f.endswith(".parquet"))
+        dest = os.path.join(landing, f"part{i}.parquet")
+        os.rename(os.path.join(tmp, part), dest)
+        os.utime(dest, (1_600_000_000 + i, 1_600_000_000 + i))
+    stream = read_landed(spark, landing, feed.schema, max_files_per_trigger=1)
+    q = start_sketches(hashtag_events(stream), "hashtag", f"{scratch}/out", f"{scratch}/cp")
+    q.awaitTermination()
+    assert q.exception() is None
+    exact = collections.Counter()
+    for r in feed.where("kind = 'status'").collect():
+        for h in (r.entities.hashtags if r.entities else []):
+            exact[h.text] += 1
+    n = sum(exact.values())
+    hitters = {r.hashtag: r.est_count for r in
+               read_heavy_hitters(spark, f"{scratch}/out", "hashtag").collect()}
+    for tag, c in exact.items():
+        assert (tag in hitters) if c >= 0.001 * n else True
+        assert (tag not in hitters) if c < 0.0005 * n else True
+    assert all(abs(e - exact[t]) <= 0.0005 * n for t, e in hitters.items())
+    est = read_distinct(spark, f"{scratch}/out", "d").collect()[0].d
+    assert abs(est - len(exact)) <= 0.05 * len(exact)
