@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tallyloom.streaming import changelog as cl
 from tallyloom.streaming.counts import (hashtag_events, read_landed, start_changelog,
                                         word_events)
@@ -318,3 +320,29 @@ def test_stream_sketches_keep_their_bounds(spark, data_dir, scratch):
     assert all(abs(e - exact[t]) <= 0.0005 * n for t, e in hitters.items())
     est = read_distinct(spark, f"{scratch}/out", "d").collect()[0].d
     assert abs(est - len(exact)) <= 0.05 * len(exact)
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, scratch):
+    from tallyloom.operators import hashtags as ht
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
+        for i, b in enumerate(BATCHES):
+            land.land(status_rows(b), f"h{i}")
+        run(spark, f"{scratch}/landing", f"{scratch}/w")
+        starts = {r.batch_start for r in
+                  cl.read_changelog(spark, f"{scratch}/w/out", "hashtag").collect()}
+        feed = spark.read.parquet(f"{scratch}/landing").withColumn("created_at",
+                                                                    F.col("arrived_at"))
+        hours = {r.hour_start for r in ht.top_hashtags_per_hour(
+            feed.withColumn("author", F.lit(None).cast("struct<id:bigint>"))
+                .withColumn("lang", F.lit(None).cast("string"))).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = {(T0 + dt.timedelta(hours=h)).replace(tzinfo=None) for h in (0, 1, 2)}
+    assert {s.astimezone(dt.timezone.utc).replace(tzinfo=None) if s.tzinfo else s
+            for s in starts} == want
+    assert {s.astimezone(dt.timezone.utc).replace(tzinfo=None) if s.tzinfo else s
+            for s in hours} == want
