@@ -48,3 +48,34 @@ def test_rcfile_needs_hive(spark, scratch):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(RcfileUnavailable):
         write_table(spark, df, "default", "rc_test", f"{scratch}/rc", fmt="rcfile")
+
+
+class _RecordingReader:
+    """Stands in for spark.read: records the JDBC calls it receives."""
+
+    def __init__(self):
+        self.calls = []
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        self.calls.append((url, table, predicates, dict(properties or {})))
+        return "frame"
+
+
+class _StubSession:
+    def __init__(self):
+        self.read = _RecordingReader()
+
+
+def test_jdbc_source_passes_ranges_and_properties():
+    from tallyloom.sources.jdbc import JdbcSource
+
+    # Made-up connection details for the test.
+    src = JdbcSource("jdbc:example://db/hr", {"user": "u", "password": "p", "fetchsize": "1000"})
+    spark = _StubSession()
+    preds = range_predicates("emp_no", 1, 100, 4)
+    assert src.read(spark, "salaries", predicates=preds) == "frame"
+    assert src.read(spark, "employees") == "frame"
+    (url, table, got_preds, props), (_, table2, none_preds, _) = spark.read.calls
+    assert (url, table, got_preds) == ("jdbc:example://db/hr", "salaries", preds)
+    assert props["fetchsize"] == "1000" and table2 == "employees" and none_preds is None
+    assert len(preds) == 4
