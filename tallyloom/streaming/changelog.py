@@ -91,7 +91,8 @@ class ChangelogWriter:
         """Rewrite a batch whose lines were wider than assumed, from its own files."""
         written = spark.read.schema("value STRING, batch_start STRING").text(target)
         widest = written.agg(F.max(F.octet_length("value") + 1)).first()[0]
-        recut = f"{target}-recut"
+        # Written outside the changelog root so readers never see it half done.
+        recut = target.replace(f"{self.path}/{self.prefix}/", f"{self.path}/_recut/{self.prefix}/")
         self._write(written, recut, max(1, self.max_file_bytes // widest))
         path, fs = _hadoop_fs(spark, target)
         fs.delete(path, True)
