@@ -58,9 +58,16 @@ class _RecordingReader:
 
     def jdbc(self, url, table, predicates=None, properties=None):
         self.calls.append((url, table, predicates, dict(properties or {})))
+        if table.startswith("(SELECT MIN"):
+            return _Bounds()
         return "frame"
 
 
+class _Bounds:
+    def first(self):
+        return {"lo": 1, "hi": 100}
+
+
 class _StubSession:
     def __init__(self):
         self.read = _RecordingReader()
@@ -79,3 +86,15 @@ def test_jdbc_source_passes_ranges_and_properties():
     assert (url, table, got_preds) == ("jdbc:example://db/hr", "salaries", preds)
     assert props["fetchsize"] == "1000" and table2 == "employees" and none_preds is None
     assert len(preds) == 4
+
+
+def test_jdbc_source_splits_whole_table_reads():
+    from tallyloom.sources.jdbc import JdbcSource
+
+    # Made-up connection details for the test.
+    src = JdbcSource("jdbc:example://db/hr", {"user": "u"})
+    spark = _StubSession()
+    src.read(spark, "salaries", split=("emp_no", 4))
+    bounds_call, read_call = spark.read.calls
+    assert "MIN(emp_no)" in bounds_call[1]
+    assert read_call[2] == range_predicates("emp_no", 1, 100, 4)
