@@ -30,6 +30,21 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line"))
 
 
+def lines_possibly_by(lines: DataFrame, screen_name: str) -> DataFrame:
+    """Lines that can decode to ``screen_name``, found without parsing JSON.
+
+    A decoded string equals the name only if the line holds the name as
+    written, or holds an escape sequence that could spell part of it. Names
+    with characters JSON must escape can only appear escaped. Skipping every
+    other line is exact and keeps the JSON parser for the few that remain.
+    """
+    line = F.col("line")
+    escaped = line.contains("\\")
+    if any(c in screen_name for c in '"\\') or any(ord(c) < 0x20 for c in screen_name):
+        return lines.where(escaped)
+    return lines.where(line.contains(screen_name) | escaped)
+
+
 def tweets_by_author(decoded: DataFrame, screen_name: str) -> DataFrame:
     """Decoded rows whose screen name equals ``screen_name`` exactly (no trim, case kept)."""
     return (decoded.where(F.col("screenname") == F.lit(screen_name))

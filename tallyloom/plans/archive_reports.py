@@ -32,8 +32,8 @@ def decode_tweet_archive_wide_ids(spark: SparkSession, folder: str) -> DataFrame
 
 def tweets_by_author(spark: SparkSession, folder: str, screen_name: str = AUTHOR
                      ) -> DataFrame:
-    return archive.tweets_by_author(archive.decode_archive(_lines(spark, folder)),
-                                    screen_name)
+    candidates = archive.lines_possibly_by(_lines(spark, folder), screen_name)
+    return archive.tweets_by_author(archive.decode_archive(candidates), screen_name)
 
 
 def archive_tweets_per_author(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,3 +176,19 @@ def test_author_queries_match_python(spark, data_dir):
     got_wren = sorted(map(tuple, archive.tweets_by_author(archive.decode_archive(lines),
                                                           "Wren_Halloway").collect()), key=str)
     assert got_wren == wren and len(wren) > 0
+
+
+def test_author_prefilter_is_exact(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "tweet_archive.parquet"))
+    # Made-up lines: the name spelled with escapes, and a name needing escapes.
+    extra = lines_df(spark, ['{"user":{"screenname":"\\u0057ren_Halloway"}}',
+                             '{"user":{"screenname":"a\\"b"}}'])
+    lines = lines.unionByName(extra.select(*[c for c in lines.columns]))
+    for name in ("Wren_Halloway", 'a"b', "nobody"):
+        full = archive.tweets_by_author(archive.decode_archive(lines), name)
+        fast = archive.tweets_by_author(
+            archive.decode_archive(archive.lines_possibly_by(lines, name)), name)
+        assert sorted(map(tuple, fast.collect()), key=str) == \
+            sorted(map(tuple, full.collect()), key=str)
+    assert archive.tweets_by_author(archive.decode_archive(extra), 'a"b').count() == 1
+    assert archive.tweets_by_author(archive.decode_archive(extra), "Wren_Halloway").count() == 1
