@@ -101,10 +101,12 @@ def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
     flag = _last_match(uk, uv, "geoenabled")
     uid = _last_match(uk, uv, "id")
     id_type = "bigint" if wide_ids else "int"
-    return users.select(
-        *keep,
-        *TWEET_FIELDS,
+    row = F.struct(
+        *[F.col(f) for f in TWEET_FIELDS],
         F.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False))
          .alias("geoenabled"),
         F.when(uid.rlike(_INTEGER_TEXT), uid.try_cast(id_type)).alias("user_id"),
         *[_last_match(uk, uv, f).alias(f) for f in ("name", "screenname", "userlocation")])
+    # Emitting the row through a generator keeps later filters on decoded
+    # columns above it: pushed below, they would repeat the JSON parsing.
+    return users.select(*keep, F.inline(F.array(row)))
