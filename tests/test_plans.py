@@ -58,3 +58,12 @@ def test_no_python_evaluation(spark, data_dir, job):
     text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert node not in text
+
+
+@pytest.mark.parametrize("job", [archive_reports.archive_tweets_per_author,
+                                 archive_reports.tweets_by_author,
+                                 archive_reports.decode_tweet_archive],
+                         ids=lambda j: j.__name__)
+def test_filters_on_decoded_columns_do_not_repeat_parsing(spark, data_dir, job):
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 3
