@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import archive
 from tallyloom.session import new_work_dir
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, spread
 
 AUTHOR = "Wren_Halloway"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tweet_archive")
+    return spread(read_table(spark, folder, "tweet_archive"))
 
 
 def decode_tweet_archive(spark: SparkSession, folder: str) -> DataFrame:

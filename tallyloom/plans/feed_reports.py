@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import hashtags, ranking, sketches, trends, words
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, spread
 
 
 def _statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +13,7 @@ def _statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sentences(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sentence_feed")
+    return spread(read_table(spark, folder, "sentence_feed"))
 
 
 def extract_status_hashtags(spark: SparkSession, folder: str) -> DataFrame:
