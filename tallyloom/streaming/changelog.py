@@ -57,19 +57,24 @@ class ChangelogWriter:
     """``foreachBatch`` sink writing one folder of updated counts per batch."""
 
     def __init__(self, path: str, key: str, prefix: str = "twitter-stream",
-                 fmt: str = "text", max_file_bytes: int = 10 * 1024 * 1024):
+                 fmt: str = "text", max_file_bytes: int = 10 * 1024 * 1024,
+                 hour_folders: bool = True):
         self.path = path.rstrip("/")
         self.key = key
         self.prefix = prefix
         self.fmt = fmt
         self.max_file_bytes = max_file_bytes
+        self.hour_folders = hour_folders
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{self.prefix}/batch={batch_id}"
 
     def _write(self, rows: DataFrame, target: str, per_file: int) -> None:
-        out = (rows.write.mode("overwrite").partitionBy("batch_start")
-               .option("maxRecordsPerFile", str(per_file)))
+        if self.hour_folders:
+            out = rows.write.partitionBy("batch_start")
+        else:
+            out = rows.drop("batch_start").write
+        out = out.mode("overwrite").option("maxRecordsPerFile", str(per_file))
         if self.fmt == "text":
             out.text(target)
         else:
@@ -89,7 +94,8 @@ class ChangelogWriter:
 
     def _recut(self, spark: SparkSession, target: str) -> None:
         """Rewrite a batch whose lines were wider than assumed, from its own files."""
-        written = spark.read.schema("value STRING, batch_start STRING").text(target)
+        schema = "value STRING, batch_start STRING" if self.hour_folders else "value STRING"
+        written = spark.read.schema(schema).text(target)
         widest = written.agg(F.max(F.octet_length("value") + 1)).first()[0]
         # Written outside the changelog root so readers never see it half done.
         recut = target.replace(f"{self.path}/{self.prefix}/", f"{self.path}/_recut/{self.prefix}/")
@@ -105,26 +111,37 @@ def _batch_start(folder_value):
 
 
 def read_changelog(spark: SparkSession, path: str, key: str,
-                   prefix: str = "twitter-stream", fmt: str = "text") -> DataFrame:
-    """Changelog rows back from the files: batch_start, key, count."""
+                   prefix: str = "twitter-stream", fmt: str = "text",
+                   hour_folders: bool = True) -> DataFrame:
+    """Changelog rows back from the files: batch_start, key, count.
+
+    Without hour folders ``batch_start`` is NULL; the batch id still orders
+    the rows (see :func:`compact_changelog`).
+    """
     root = f"{path.rstrip('/')}/{prefix}"
+    hour = "batch_start STRING" if hour_folders else None
     if fmt == "text":
-        raw = spark.read.schema("value STRING, batch INT, batch_start STRING").text(root)
+        raw = spark.read.schema(", ".join(filter(None, ["value STRING, batch INT", hour]))
+                                ).text(root)
         k, c = parse_record_line("value")
-        return raw.select(_batch_start("batch_start").alias("batch_start"),
-                          k.alias(key), c.alias("count"))
-    raw = spark.read.schema(
-        f"`{key}` STRING, count BIGINT, batch INT, batch_start STRING").parquet(root)
-    return raw.select(_batch_start("batch_start").alias("batch_start"), key, "count")
+        cols = [k.alias(key), c.alias("count")]
+    else:
+        raw = spark.read.schema(", ".join(filter(None, [
+            f"`{key}` STRING, count BIGINT, batch INT", hour]))).parquet(root)
+        cols = [F.col(key), F.col("count")]
+    start = (_batch_start("batch_start") if hour_folders
+             else F.lit(None).cast("timestamp")).alias("batch_start")
+    return raw.select(start, *cols)
 
 
 def compact_changelog(changelog: DataFrame, key: str) -> DataFrame:
-    """Current count per key: the count of its latest batch.
+    """Current count per key: the count on its latest line.
 
-    Summing changelog rows overcounts; counts never fall, so the latest is
-    also the largest. One partial aggregate per key.
+    Summing changelog rows overcounts. A running count never falls, so its
+    latest value is also its largest: one partial ``max`` per key, whatever
+    the batch order of the files.
     """
-    return changelog.groupBy(key).agg(F.max_by("count", "batch_start").alias("count"))
+    return changelog.groupBy(key).agg(F.max("count").alias("count"))
 
 
 def hourly_increments(changelog: DataFrame, key: str) -> DataFrame:

@@ -59,7 +59,8 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
                     max_file_bytes: int = 10 * 1024 * 1024,
                     state_partitions: int | None = None,
                     available_now: bool = True,
-                    processing_time: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = None,
+                    hour_folders: bool = True) -> StreamingQuery:
     """Start the running count of ``key`` writing its changelog below ``output``.
 
     ``checkpoint`` holds source offsets and count state: restarting with the
@@ -68,10 +69,12 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
     ``state_partitions`` fixes the number of state partitions when the
     checkpoint is first created. ``available_now`` processes what has landed
     and stops; otherwise the query runs on ``processing_time`` triggers.
+    ``hour_folders=False`` keeps only batch folders, for consumers that need
+    current counts and not the landing hour of each update.
     """
     updates = running_counts(events, key)
     sink = ChangelogWriter(output, key, prefix=prefix, fmt=fmt,
-                           max_file_bytes=max_file_bytes)
+                           max_file_bytes=max_file_bytes, hour_folders=hour_folders)
     writer = (updates.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint)
               .queryName(f"running_{key}_counts_{prefix}".replace("-", "_")))
