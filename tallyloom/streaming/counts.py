@@ -10,6 +10,8 @@ that touched it, which names the batch in the output.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.dates import utc_hour
 from tallyloom.operators.hashtags import hashtag_occurrences
 from tallyloom.operators.words import words
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import rocksdb_state, shuffle_partitions
 from tallyloom.streaming.changelog import ChangelogWriter
 
 
@@ -60,7 +62,8 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
                     state_partitions: int | None = None,
                     available_now: bool = True,
                     processing_time: str | None = None,
-                    hour_folders: bool = True) -> StreamingQuery:
+                    hour_folders: bool = True,
+                    rocksdb: bool = False) -> StreamingQuery:
     """Start the running count of ``key`` writing its changelog below ``output``.
 
     ``checkpoint`` holds source offsets and count state: restarting with the
@@ -70,7 +73,9 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
     checkpoint is first created. ``available_now`` processes what has landed
     and stops; otherwise the query runs on ``processing_time`` triggers.
     ``hour_folders=False`` keeps only batch folders, for consumers that need
-    current counts and not the landing hour of each update.
+    current counts and not the landing hour of each update. ``rocksdb``
+    creates a new checkpoint with RocksDB state (see
+    :func:`tallyloom.session.rocksdb_state`) whatever the session default.
     """
     updates = running_counts(events, key)
     sink = ChangelogWriter(output, key, prefix=prefix, fmt=fmt,
@@ -80,7 +85,8 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
               .queryName(f"running_{key}_counts_{prefix}".replace("-", "_")))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
-    with shuffle_partitions(spark, state_partitions):
+    state = rocksdb_state(spark) if rocksdb else contextlib.nullcontext()
+    with shuffle_partitions(spark, state_partitions), state:
         return writer.start()
 
 
