@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm import bpe
+from tallyloom.llm import bpe, exact_dedup
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     return bpe.encode_documents(_documents(spark, folder), bpe.default_ranks(), with_ids=False)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of each exact text, for every document."""
+    return exact_dedup.duplicate_groups(_documents(spark, folder))
