@@ -7,8 +7,9 @@ row of its tables, and returns the operator's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, exact_dedup
+from tallyloom.llm import bpe, decontamination, exact_dedup
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +24,19 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays of each exact text, for every document."""
     return exact_dedup.duplicate_groups(_documents(spark, folder))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    found = decontamination.find_passages(
+        _documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+        "spans",
+    )
