@@ -26,7 +26,7 @@ _INSIDE_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 class ChunkEncoder:
     """Encodes texts through a table of chunks, emptied when it holds ``most_chunks``."""
 
-    def __init__(self, encode_chunks: EncodeChunks, most_chunks: int = 700_000) -> None:
+    def __init__(self, encode_chunks: EncodeChunks, most_chunks: int = 1_200_000) -> None:
         self._encode_chunks = encode_chunks
         self._most_chunks = most_chunks
         self._clear()

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, decontamination, exact_dedup
+from tallyloom.llm import bpe, decontamination, exact_dedup, id_files
+from tallyloom.session import new_work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         "spans",
     )
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to files, read them back, and say where each lies."""
+    path = new_work_dir(spark, "id-files")
+    id_files.write_id_files(_documents(spark, folder), path, id_files.default_tokenizer())
+    return id_files.read_id_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
