@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, decontamination, exact_dedup, id_files
+from tallyloom.llm import bpe, decontamination, exact_dedup, id_files, language, shards, toxicity
+from tallyloom.llm.samples import fold
 from tallyloom.session import new_work_dir
 
 
@@ -48,3 +49,27 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "id-files")
     id_files.write_id_files(_documents(spark, folder), path, id_files.default_tokenizer())
     return id_files.read_id_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 5) == 0
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = fold("doc_id", 4) == 2
+    model = toxicity.fit(docs.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard from 0 to 39 and a place in it for every document; shards have equal bytes."""
+    placed = shards.assign_shards(_documents(spark, folder), 40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
