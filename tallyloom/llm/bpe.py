@@ -225,7 +225,7 @@ def encode_documents(
     never clash. ``ranks_path`` must exist on every worker.
     """
     kind = docs.schema[key].dataType.simpleString()
-    more = ", ids array<bigint>" if with_ids else ""
+    more = ", ids array<int>" if with_ids else ""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
@@ -246,7 +246,7 @@ def encode_documents(
             }
             if with_ids:
                 offsets = np.concatenate([[0], ends]).astype(np.int32)
-                columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int64)))
+                columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, decontamination, exact_dedup, id_files, language, shards, toxicity
+from tallyloom.llm import bpe, decontamination, exact_dedup, id_files, jaccard, language, shards, toxicity
 from tallyloom.llm.samples import fold
 from tallyloom.session import new_work_dir
 
@@ -73,3 +73,8 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word runs agree by 90 percent or more."""
+    return jaccard.link_documents(_documents(spark, folder), words=3, percent=90)
