@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm.ans import IdCoder, scaled
-from tallyloom.llm.batches import text_slices
+from tallyloom.llm.batches import joined_bytes, text_slices
 from tallyloom.llm.chunks import ChunkEncoder
 from tallyloom.llm.tables import written
 
@@ -46,15 +46,21 @@ def _encoder(path: str) -> tuple[ChunkEncoder, int]:
     return ChunkEncoder(encode), tokenizer.get_vocab_size()
 
 
+def id_type(tokenizer_path: str) -> str:
+    """The smallest integers that hold every id of the vocabulary."""
+    return "<u2" if _encoder(tokenizer_path)[1] <= 1 << 16 else "<u4"
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids``, the ids of each whole text and the end id, as 32-bit integers in bytes."""
+    """``key`` and ``ids``, the ids of each whole text and the end id, as ``id_type`` integers in bytes."""
+    kind = id_type(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, _ = _encoder(tokenizer_path)
         for batch in text_slices(batches, "text"):
             ids, counts = encoder.encode([x or "" for x in batch.column("text").to_pylist()])
-            ids = np.insert(ids, np.cumsum(counts), END_ID).astype("<u4")
-            offsets = np.concatenate([[0], np.cumsum(counts + 1)]) * 4
+            ids = np.insert(ids, np.cumsum(counts), END_ID).astype(kind)
+            offsets = np.concatenate([[0], np.cumsum(counts + 1)]) * ids.itemsize
             values = pa.Array.from_buffers(
                 pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)]
             )
@@ -64,15 +70,21 @@ def tokenise(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: st
     return rows.mapInArrow(encode, "key bigint, ids binary")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            counts = np.pad(counts, (0, max(0, len(new) - len(counts))))
-            counts[: len(new)] += new
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
+def _id_counts(ids: DataFrame, kind: str, size: int) -> np.ndarray:
+    """How often each id of the vocabulary occurs in all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            data, _ = joined_bytes(batch.column("ids"))
+            counts += np.bincount(np.frombuffer(data.tobytes(), kind), minlength=size)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
+
+    counts = np.zeros(size, np.int64)
+    for row in ids.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row.id] = row.n  # one row for each id of the vocabulary at most
+    return counts
 
 
 def write_id_files(docs: DataFrame, path: str, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> None:
@@ -83,9 +95,8 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_path: str, key: str = "
     """
     spark = docs.sparkSession
     ids = written(tokenise(docs, tokenizer_path, key, text), "token-ids")
-    counts = np.zeros(_encoder(tokenizer_path)[1], np.int64)
-    for row in ids.mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row.id] = row.n  # one row for each id of the vocabulary at most
+    kind = id_type(tokenizer_path)
+    counts = _id_counts(ids, kind, _encoder(tokenizer_path)[1])
     frequencies = scaled(counts)
     table = enumerate(frequencies.tolist())
     spark.createDataFrame(table, "id int, frequency bigint").coalesce(1).write.parquet(f"{path}/frequencies")
@@ -106,7 +117,7 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_path: str, key: str = "
         for batch in batches:
             for k, value in zip(batch.column("key").to_pylist(), batch.column("ids")):
                 keys.append(k)
-                parts.append(np.frombuffer(value.as_py(), "<u4"))
+                parts.append(np.frombuffer(value.as_py(), kind))
                 held += len(parts[-1])
                 if held >= BLOCK_IDS:
                     yield block()
