@@ -30,25 +30,31 @@ DECODED_COLUMNS = ("createddate", "geolocation", "tweetmessage", "geoenabled",
                    "user_id", "name", "screenname", "userlocation")
 
 _MAP = "map<string,string>"
+# JSON proper: no single quotes, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def _object_map(text: Column) -> Column:
     """Key/value map of a JSON object text (last of equal keys wins), NULL otherwise."""
-    return F.from_json(text, _MAP)
+    return F.from_json(text, _MAP, _STRICT)
 
 
 def whole_line_object(line: Column | str) -> Column:
     """The line's JSON object as a map when the line is exactly one object, else NULL.
 
     ``from_json`` alone accepts trailing text after the first object, so the
-    line is parsed once as the only element of a JSON array: text after the
-    object makes the array invalid, a second value makes it longer than one,
-    and a bare value is not a map.
+    line is parsed once as the first of two elements of a JSON array. The second
+    holds a hash of the line and must come back intact: text after the object,
+    even a bracket that closes the array early, loses or moves it. A bare value
+    is not a map.
     """
     line = F.col(line) if isinstance(line, str) else line
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_MAP}>")
-    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+    mark = F.xxhash64(line).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(',{"mark":"'), mark, F.lit('"}]')),
+                          f"array<{_MAP}>", _STRICT)
+    intact = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2))["mark"] == mark)
+    return F.when(intact, F.element_at(wrapped, 1))
 
 
 def _lookup_arrays(obj: Column, fold_keys: bool) -> tuple[Column, Column]:

@@ -10,8 +10,8 @@ from tallyloom.functions.text import blank_text
 from tallyloom.functions.tweet_json import DECODED_COLUMNS, decode_tweet_lines, is_json_object
 
 # Twitter's created-at layout, e.g. 'Sun Oct 16 09:12:44 +0000 2016'. Spark
-# parses no weekday names, so the weekday is checked by shape and skipped.
-_CREATED_SHAPE = (r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} "
+# parses no weekday names, so the weekday is checked by name and skipped.
+_CREATED_SHAPE = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} "
                   r"[+-][0-9]{4} [0-9]{4})$")
 _CREATED_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 

@@ -192,3 +192,19 @@ def test_author_prefilter_is_exact(spark, data_dir):
             sorted(map(tuple, full.collect()), key=str)
     assert archive.tweets_by_author(archive.decode_archive(extra), 'a"b').count() == 1
     assert archive.tweets_by_author(archive.decode_archive(extra), "Wren_Halloway").count() == 1
+
+
+def test_only_strict_json_counts_as_an_object(spark):
+    # Made-up damaged lines: a bracket before trailing text, single quotes, NaN.
+    bad = ['{"createddate":"x"}] garbage', "{'createddate':'single'}", '{"createddate":NaN}',
+           '{"createddate":"x"},{"mark":"1"}', '{"createddate":"x"}]']
+    lines = lines_df(spark, bad + ['{"createddate":"fine ] , {"}'])
+    got = {r.line_id: r.createddate for r in decode_tweet_lines(lines).collect()}
+    assert got == {**dict.fromkeys(range(len(bad))), len(bad): "fine ] , {"}
+    assert archive.malformed_lines(lines).count() == len(bad)
+
+
+def test_an_unknown_weekday_gives_no_day(spark):
+    lines = lines_df(spark, ['{"createddate":"%s Oct 16 09:12:44 +0000 2016"}' % d for d in ("Sun", "Foo")])
+    got = archive.daily_tweet_counts(decode_tweet_lines(lines)).collect()
+    assert {str(r.day): r.tweets for r in got} == {"2016-10-16": 1, "None": 1}
