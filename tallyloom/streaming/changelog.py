@@ -102,7 +102,9 @@ class ChangelogWriter:
         self._write(written, recut, max(1, self.max_file_bytes // widest))
         path, fs = _hadoop_fs(spark, target)
         fs.delete(path, True)
-        fs.rename(_hadoop_fs(spark, recut)[0], path)
+        if not fs.rename(_hadoop_fs(spark, recut)[0], path):
+            # Failing the batch keeps it uncommitted, so a retry writes it again.
+            raise OSError(f"could not move {recut} to {target}")
 
 
 def _batch_start(folder_value):
@@ -147,13 +149,15 @@ def compact_changelog(changelog: DataFrame, key: str) -> DataFrame:
 def hourly_increments(changelog: DataFrame, key: str) -> DataFrame:
     """Occurrences per landing hour and key, recovered from a changelog.
 
-    Each changelog row holds a running total; the difference to the key's
-    previous row is what that batch added. The window holds one row per key
-    and batch, so its size is bounded by the number of batches, not by data.
+    Each changelog row holds a running total, which never falls; the difference
+    to the key's next smaller total is what that batch added, and an hour's
+    batches are summed. The window holds one row per key and batch, so its size
+    is bounded by the number of batches, not by data.
     """
-    previous = F.lag("count").over(Window.partitionBy(key).orderBy("batch_start"))
-    return changelog.select(F.col("batch_start").alias("hour_start"), key,
-                            (F.col("count") - F.coalesce(previous, F.lit(0))).alias("count"))
+    previous = F.lag("count", 1, 0).over(Window.partitionBy(key).orderBy("count"))
+    added = changelog.select(F.col("batch_start").alias("hour_start"), key,
+                             (F.col("count") - previous).alias("added"))
+    return added.groupBy("hour_start", key).agg(F.sum("added").alias("count"))
 
 
 def changelog_file_sizes(spark: SparkSession, path: str, prefix: str = "twitter-stream"

@@ -90,9 +90,8 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
         return writer.start()
 
 
-def start_debug_sink(updates: DataFrame, num_rows: int = 50,
-                     capture_as: str | None = None) -> StreamingQuery:
-    """Print each batch's updated counts to the console, for manual runs.
+def start_debug_sink(updates: DataFrame, capture_as: str | None = None) -> StreamingQuery:
+    """Print all updated counts of each batch to the console, for manual runs.
 
     With ``capture_as`` the updates are kept instead in an in-memory table of
     that name on the driver -- only for small local runs and tests.
@@ -100,5 +99,5 @@ def start_debug_sink(updates: DataFrame, num_rows: int = 50,
     writer = updates.writeStream.outputMode("update")
     if capture_as:
         return writer.format("memory").queryName(capture_as).start()
-    return (writer.format("console").option("numRows", str(num_rows))
+    return (writer.format("console").option("numRows", str(2**31 - 1))
             .option("truncate", "false").start())

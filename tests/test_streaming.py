@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.streaming import changelog as cl
@@ -256,14 +257,38 @@ def test_hourly_increments_from_the_changelog(spark, scratch):
     assert got == want
 
 
+def test_increments_of_several_batches_in_one_hour_are_summed(spark):
+    hour = dt.datetime(2016, 10, 16, 9)
+    rows = [(hour, "a", 3), (hour, "a", 9), (hour, "a", 5), (hour + dt.timedelta(hours=1), "a", 10)]
+    got = cl.hourly_increments(spark.createDataFrame(rows, "batch_start timestamp, k string, count bigint"), "k")
+    assert sorted((r.hour_start, r["count"]) for r in got.collect()) == [(hour, 9), (hour + dt.timedelta(hours=1), 1)]
+
+
+def test_a_failed_move_fails_the_batch(spark, scratch, monkeypatch):
+    class Stuck:
+        """A file system that, like HDFS, reports a failed rename by returning false."""
+
+        def delete(self, *_):
+            return True
+
+        def rename(self, *_):
+            return False
+
+    sink = cl.ChangelogWriter(f"{scratch}/out", "k", max_file_bytes=100, hour_folders=False)
+    spark.createDataFrame([("x" * 200,)], "value string").write.text(sink.folder(0))
+    monkeypatch.setattr(cl, "_hadoop_fs", lambda spark, folder: (folder, Stuck()))
+    with pytest.raises(OSError, match="could not move"):
+        sink._recut(spark, sink.folder(0))
+
+
 def test_text_sentences_stream_word_counts(spark, scratch):
     from tallyloom.sources.feeds import sentences_from_text
 
     landing = f"{scratch}/text"
     os.makedirs(landing)
-    batches = [["the cow jumped over the moon",
-                "the man went to the store and bought some candy",
-                "four score and seven years ago"], ["how many apples can you eat"]]
+    batches = [["the night train crossed the river",
+                "the clerk wrote to the mayor and posted one letter",
+                "seven lamps burned and flickered out"], ["how many boats can dock here"]]
     for h, lines in enumerate(batches):
         path = os.path.join(landing, f"sentences_{h}.txt")
         with open(path, "w", encoding="utf-8") as fh:
