@@ -141,10 +141,12 @@ def status_text_word_counts(feed: DataFrame) -> DataFrame:
 def hashtag_case_variants(feed: DataFrame) -> DataFrame:
     """Hashtags spelled in more than one letter case, folded to lower case.
 
-    Spellings are counted first, so the fold groups one row per spelling.
+    Spellings are counted first, so the fold groups one row per spelling. Each
+    character is folded by itself: a capital sigma never becomes a final one, and
+    a dotted capital I becomes a plain i.
     """
     spellings = hashtag_counts(feed)
-    return (spellings.groupBy(F.lower("hashtag").alias("folded"))
+    return (spellings.groupBy(F.lower(F.translate("hashtag", "İΣ", "iσ")).alias("folded"))
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("count").alias("count"))
             .where(F.col("variants") > 1))
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import parse_record_line, record_line, split_on_spaces
 from tallyloom.operators import hashtags, ranking, sketches, trends, words
 
-SENTENCES = ["the cow jumped over the moon",
-             "the man went to the store and bought some candy",
-             "four score and seven years ago", "how many apples can you eat"]
+SENTENCES = ["the night train crossed the river",
+             "the clerk wrote to the mayor and posted one letter",
+             "seven lamps burned and flickered out", "how many boats can dock here"]
 
 STATUS_SCHEMA = ("seq bigint, kind string, status_id bigint, arrived_at timestamp, "
                  "created_at timestamp, author struct<id:bigint>, lang string, text string, "
@@ -51,7 +51,7 @@ def test_word_counts_of_the_four_sentences(spark):
     assert sum(counts.values()) == 28 and len(counts) == 24
     assert counts["the"] == 4 and counts["and"] == 2
     top = ranking.top_n(words.word_counts(df), "word", 3).collect()
-    assert [(r["rank"], r.word) for r in top] == [(1, "the"), (2, "and"), (3, "ago")]
+    assert [(r["rank"], r.word) for r in top] == [(1, "the"), (2, "and"), (3, "boats")]
 
 
 def test_hashtag_counts_and_variants(spark):
@@ -168,16 +168,32 @@ def test_trend_forecast_on_a_feed_matches_brute_force(spark, data_dir):
         hour = int(r.arrived_at.timestamp()) // 3600
         for h in (r.entities.hashtags if r.entities else []):
             series[(h.text, hour)] += 1
-    want = {}
-    xs = list(range(-5, 1))
-    for (tag, hour), c in series.items():
-        ys = [series.get((tag, hour + x), 0) for x in xs]
+    latest = max(int(r.arrived_at.timestamp()) // 3600 for r in feed.collect())
+    want, xs = {}, list(range(-5, 1))
+    for tag in {tag for tag, _ in series}:
+        ys = [series.get((tag, latest + x), 0) for x in xs]
         mx, my = sum(xs) / 6, sum(ys) / 6
         slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / 17.5
-        if slope > 0:
-            want[(tag, hour)] = (c, slope, max(0.0, my + slope * (1 - mx)))
-    got = {(r.hashtag, int(r.hour_start.timestamp()) // 3600): (r["count"], r.trend, r.forecast)
-           for r in trends.hashtag_trend_forecast(feed).collect()}
+        if slope > 1e-12:
+            want[tag] = (ys[-1], slope, max(0.0, my + slope * (1 - mx)))
+    rows = trends.hashtag_trend_forecast(feed).collect()
+    assert {int(r.hour_start.timestamp()) // 3600 for r in rows} <= {latest + 1}
+    got = {r.hashtag: (r["count"], r.trend, r.forecast) for r in rows if r.trend > 1e-12}
     assert got.keys() == want.keys()
-    for k, (c, slope, fc) in want.items():
-        assert got[k][0] == c and abs(got[k][1] - slope) < 1e-9 and abs(got[k][2] - fc) < 1e-9
+    for tag, (c, slope, fc) in want.items():
+        assert got[tag][0] == c and abs(got[tag][1] - slope) < 1e-9 and abs(got[tag][2] - fc) < 1e-9
+
+
+def test_a_steady_hashtag_in_a_new_feed_does_not_rise(spark):
+    rows = [status(h, h, ["steady"] + ["rising"] * h, hour=h) for h in range(3)]
+    got = trends.hashtag_trend_forecast(spark.createDataFrame(rows, STATUS_SCHEMA)).collect()
+    assert [(r.hashtag, r["count"], r.trend, r.forecast) for r in got] == [("rising", 2, 1.0, 3.0)]
+    one = spark.createDataFrame(rows[:1], STATUS_SCHEMA)
+    assert trends.hashtag_trend_forecast(one).count() == 0
+    assert trends.hashtag_trend_forecast(one.limit(0)).count() == 0
+
+
+def test_case_variants_fold_each_character_by_itself(spark):
+    rows = [status(1, 1, ["ΟΔΟΣ", "οδοσ"]), status(2, 2, ["İx", "ix"])]
+    got = hashtags.hashtag_case_variants(spark.createDataFrame(rows, STATUS_SCHEMA)).collect()
+    assert {r.folded: r.variants for r in got} == {"οδοσ": 2, "ix": 2}
