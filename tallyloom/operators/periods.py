@@ -211,16 +211,16 @@ def employment_spans(salaries: DataFrame) -> DataFrame:
     """Merge each employee's overlapping or touching periods into spans.
 
     Periods are closed ranges ``[from_date, to_date]`` with ``from <= to``.
-    Identical rows are first counted together (so repeats never reach the
-    window), then a running maximum of the end over earlier periods marks
+    Periods with one start are first merged into the longest of them, so the
+    window holds one row per calendar day at most, then a running maximum of the end over earlier periods marks
     where a new span starts (a gap), and a running sum of those marks numbers
     the spans.
     """
     periods = (salaries.where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
                               & (F.col("from_date") <= F.col("to_date")))
-               .groupBy("emp_no", "from_date", "to_date")
-               .agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy("emp_no").orderBy("from_date", "to_date")
+               .groupBy("emp_no", "from_date")
+               .agg(F.max("to_date").alias("to_date"), F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("emp_no").orderBy("from_date")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = F.max("to_date").over(before)

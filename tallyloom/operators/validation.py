@@ -51,8 +51,7 @@ def flag_salaries(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """
     rows = salaries.groupBy(*SALARY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = employee_numbers(employees).withColumn("_known", F.lit(True))
-    per_period = (salaries.where(F.col("salary").isNotNull())
-                  .select("emp_no", "from_date", "to_date", "salary").distinct()
+    per_period = (rows.where(F.col("salary").isNotNull())
                   .groupBy("emp_no", "from_date", "to_date")
                   .agg(F.count(F.lit(1)).alias("_salaries"))
                   .select(F.col("emp_no").alias("_e"), F.col("from_date").alias("_f"),

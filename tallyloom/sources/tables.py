@@ -10,17 +10,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
-
-    Large inputs arrive in many splits and pass through unchanged; an input
-    stored in fewer splits than the cluster has cores (one small file, one
-    row group) is redistributed round-robin so parsing runs on every core.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 class RcfileUnavailable(RuntimeError):
     """RCFile tables need a Hive catalog; the session has none."""
 
