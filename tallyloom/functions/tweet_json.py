@@ -53,7 +53,7 @@ def whole_line_object(line: Column | str) -> Column:
     mark = F.xxhash64(line).cast("string")
     wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(',{"mark":"'), mark, F.lit('"}]')),
                           f"array<{_MAP}>", _STRICT)
-    intact = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2))["mark"] == mark)
+    intact = F.try_element_at(wrapped, F.lit(2))["mark"] == mark
     return F.when(intact, F.element_at(wrapped, 1))
 
 
