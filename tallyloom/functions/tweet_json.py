@@ -40,21 +40,29 @@ def _object_map(text: Column) -> Column:
     return F.from_json(text, _MAP, _STRICT)
 
 
-def whole_line_object(line: Column | str) -> Column:
-    """The line's JSON object as a map when the line is exactly one object, else NULL.
+def _mark(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
+def _marked_parse(line: Column) -> Column:
+    """The line parsed as the first of two array elements; the second holds a hash of the line."""
+    return F.from_json(F.concat(F.lit("["), line, F.lit(',{"mark":"'), _mark(line), F.lit('"}]')),
+                       f"array<{_MAP}>", _STRICT)
+
+
+def _if_intact(line: Column, parsed: Column) -> Column:
+    """The first element of a marked parse if the second came back intact, else NULL.
 
-    ``from_json`` alone accepts trailing text after the first object, so the
-    line is parsed once as the first of two elements of a JSON array. The second
-    holds a hash of the line and must come back intact: text after the object,
-    even a bracket that closes the array early, loses or moves it. A bare value
-    is not a map.
+    ``from_json`` alone accepts trailing text after the first object. Such text, even a
+    bracket that closes the array early, loses or moves the mark. A bare value is not a map.
     """
+    return F.when(F.try_element_at(parsed, F.lit(2))["mark"] == _mark(line), F.element_at(parsed, 1))
+
+
+def whole_line_object(line: Column | str) -> Column:
+    """The line's JSON object as a map when the line is exactly one object, else NULL."""
     line = F.col(line) if isinstance(line, str) else line
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(',{"mark":"'), mark, F.lit('"}]')),
-                          f"array<{_MAP}>", _STRICT)
-    intact = F.try_element_at(wrapped, F.lit(2))["mark"] == mark
-    return F.when(intact, F.element_at(wrapped, 1))
+    return _if_intact(line, _marked_parse(line))
 
 
 def _lookup_arrays(obj: Column, fold_keys: bool) -> tuple[Column, Column]:
@@ -78,11 +86,12 @@ def is_json_object(line: Column | str) -> Column:
 
 def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
                        keep: tuple[str, ...] = ("line_id",), fold_keys: bool = True,
-                       wide_ids: bool = False) -> DataFrame:
+                       wide_ids: bool = False, strict: bool = False) -> DataFrame:
     """One row per non-blank line with the declared columns, user flattened.
 
     * empty and white-space-only lines give no row;
-    * a line that is not exactly one JSON object gives a row of NULLs;
+    * a line that is not exactly one JSON object gives a row of NULLs, or with
+      ``strict`` fails the job;
     * string fields: a JSON string gives its value, any other value its JSON text;
     * ``geoenabled``: JSON ``true``/``false``, else NULL;
     * ``user_id``: a JSON integer that fits 32 bits (64 with ``wide_ids``), else NULL;
@@ -92,20 +101,35 @@ def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
     """
     line = F.col(line_col)
     parsed = (lines.where(~blank_text(line))
-              .select(*keep, whole_line_object(line).alias("_top")))
+              .select(*keep, line.alias("_line"), _marked_parse(line).alias("_parsed"))
+              .select(*keep, "_line", _if_intact(F.col("_line"), F.col("_parsed")).alias("_top")))
+    if strict:
+        refused = F.raise_error(F.concat(F.lit("malformed archive line: "), F.substring("_line", 1, 200)))
+        parsed = parsed.withColumn("_top", F.coalesce("_top", refused.cast(_MAP)))
     top_keys, top_values = _lookup_arrays(F.col("_top"), fold_keys)
-    top = parsed.select(*keep, top_keys.alias("_tk"), top_values.alias("_tv"))
+    top = parsed.select(*keep, "_line", top_keys.alias("_tk"), top_values.alias("_tv"))
     tk, tv = F.col("_tk"), F.col("_tv")
+    # A string that spells an object is no user.
+    spelled = F.col("_line").rlike(("(?i)" if fold_keys else "") + r'"user"\s*:\s*"\s*\{')
     with_user = top.select(
         *keep,
         *[_last_match(tk, tv, f).alias(f) for f in TWEET_FIELDS],
-        _object_map(_last_match(tk, tv, "user")).alias("_user"))
+        F.when(~spelled, _last_match(tk, tv, "user")).alias("_text"))
+    # Only where an id or a flag may be a string are the types of the values looked up.
+    typed = F.when(F.col("_text").rlike('(?i)"(id|geoenabled)":"'),
+                   F.from_json("_text", "map<string,variant>", _STRICT))
+    with_user = with_user.select(*keep, *TWEET_FIELDS, _object_map(F.col("_text")).alias("_user"),
+                                 typed.alias("_typed"))
     user_keys, user_values = _lookup_arrays(F.col("_user"), fold_keys)
-    users = with_user.select(*keep, *TWEET_FIELDS, user_keys.alias("_uk"),
+    users = with_user.select(*keep, *TWEET_FIELDS, "_typed", user_keys.alias("_uk"),
                              user_values.alias("_uv"))
     uk, uv = F.col("_uk"), F.col("_uv")
-    flag = _last_match(uk, uv, "geoenabled")
-    uid = _last_match(uk, uv, "id")
+
+    def unquoted(name: str) -> Column:
+        kind = F.schema_of_variant(_last_match(*_lookup_arrays(F.col("_typed"), fold_keys), name))
+        return F.when(F.col("_typed").isNull() | (kind != "STRING"), _last_match(uk, uv, name))
+
+    flag, uid = unquoted("geoenabled"), unquoted("id")
     id_type = "bigint" if wide_ids else "int"
     row = F.struct(
         *[F.col(f) for f in TWEET_FIELDS],

@@ -30,6 +30,23 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line"))
 
 
+def first_bad_lines(lines: DataFrame) -> DataFrame:
+    """Per archive file: the smallest id of its malformed lines, NULL if it has none."""
+    bad = ~blank_text("line") & ~is_json_object("line")
+    return lines.groupBy("file_name").agg(F.min(F.when(bad, F.col("line_id"))).alias("first_bad_line_id"))
+
+
+def load_strictly(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Decoded rows, with their file, of the files that have no malformed line.
+
+    ``files`` is the result of :func:`first_bad_lines`. Decoding is strict: should a
+    malformed line turn up after all, the job fails rather than storing a row of NULLs.
+    """
+    refused = files.where(F.col("first_bad_line_id").isNotNull()).select("file_name")
+    return decode_tweet_lines(lines.join(refused, "file_name", "left_anti"),
+                              keep=("file_name", "line_id"), strict=True)
+
+
 def lines_possibly_by(lines: DataFrame, screen_name: str) -> DataFrame:
     """Lines that can decode to ``screen_name``, found without parsing JSON.
 

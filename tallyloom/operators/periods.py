@@ -146,6 +146,32 @@ def hires_per_year(employees: DataFrame, salaries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hires")))
 
 
+def monthly_payroll(curated: DataFrame, closed: DataFrame) -> DataFrame:
+    """Headcount and payroll on the last day of every month, from the curated tables.
+
+    Counts periods with a salary and both dates, not ending before they start, of
+    employees in ``curated``. Of several periods of one employee that cover the day, the
+    one with the latest start counts, on a tie the largest salary. Months run from the
+    earliest to the latest start, those without staff included. A period adds one row
+    for each month end that it covers, summed up per employee before the shuffle.
+    """
+    periods = (closed.where(F.col("salary").isNotNull() & (F.col("from_date") <= F.col("to_date")))
+               .join(employee_numbers(curated), "emp_no", "left_semi"))
+    first, last = periods.agg(F.trunc(F.min("from_date"), "MM"), F.trunc(F.max("from_date"), "MM")).first()
+    months = closed.sparkSession.createDataFrame([(first, last)], "first date, last date").select(
+        F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    start = F.trunc("from_date", "MM")
+    # The month before the one that holds the day after the period.
+    final = F.least(F.add_months(F.trunc(F.date_add("to_date", 1), "MM"), -1), F.lit(last))
+    covered = periods.select("emp_no", "from_date", "salary", start.alias("start"), final.alias("final")).where(
+        "start <= final").select("emp_no", "from_date", "salary",
+                                 F.explode(F.expr("sequence(start, final, INTERVAL 1 MONTH)")).alias("month"))
+    paid = (covered.groupBy("month", "emp_no").agg(F.max(F.struct("from_date", "salary")).alias("pay"))
+            .groupBy("month").agg(F.count(F.lit(1)).alias("headcount"), F.sum("pay.salary").alias("payroll")))
+    return months.join(paid, "month", "left").select(
+        "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("headcount", "payroll")])
+
+
 def salary_changes(salaries: DataFrame) -> DataFrame:
     """Raise history: change against the previous period of the same employee.
 
@@ -212,9 +238,9 @@ def employment_spans(salaries: DataFrame) -> DataFrame:
 
     Periods are closed ranges ``[from_date, to_date]`` with ``from <= to``.
     Periods with one start are first merged into the longest of them, so the
-    window holds one row per calendar day at most, then a running maximum of the end over earlier periods marks
-    where a new span starts (a gap), and a running sum of those marks numbers
-    the spans.
+    window holds one row per calendar day at most, then a running maximum of the
+    end over earlier periods marks where a new span starts (a gap), and a running
+    sum of those marks numbers the spans.
     """
     periods = (salaries.where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull()
                               & (F.col("from_date") <= F.col("to_date")))

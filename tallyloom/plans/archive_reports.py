@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators import archive
 from tallyloom.session import new_work_dir
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, stored
 
 AUTHOR = "Wren_Halloway"
 
@@ -64,6 +65,21 @@ def archive_to_columnar(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.parquet(target)
 
 
+def load_archive_strict(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the archive files that have no malformed line; per file, what became of it.
+
+    A file with a malformed line is refused whole. Re-running overwrites the stored rows.
+    """
+    lines = _lines(spark, folder)
+    files = stored(archive.first_bad_lines(lines), "archive-files")
+    target = target or new_work_dir(spark, "archive-strict")
+    archive.load_strictly(lines, files).write.mode("overwrite").parquet(target)
+    tweets = spark.read.parquet(target).groupBy("file_name").agg(F.count(F.lit(1)).alias("tweets"))
+    return files.join(tweets, "file_name", "left").select(
+        "file_name", F.col("first_bad_line_id").isNull().alias("loaded"),
+        F.coalesce("tweets", F.lit(0)).cast("bigint").alias("tweets"), "first_bad_line_id")
+
+
 # Equivalent SQL (DuckDB) over a view of the archive lines.
 
 ARCHIVE_DUPLICATE_LINES_SQL = """

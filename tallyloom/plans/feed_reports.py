@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators import hashtags, ranking, sketches, trends, words
+from tallyloom.operators import cascades, hashtags, ranking, sketches, trends, words
 from tallyloom.sources.tables import read_table
 
 
@@ -78,6 +78,11 @@ def retweet_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.retweet_counts(_statuses(spark, folder))
 
 
+def retweet_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each original status spread over retweets of retweets."""
+    return cascades.retweet_cascades(_statuses(spark, folder))
+
+
 def status_text_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.status_text_word_counts(_statuses(spark, folder))
 

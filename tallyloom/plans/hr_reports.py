@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import periods, validation
 from tallyloom.plans.warehouse import open_warehouse
-from tallyloom.sources.tables import read_table, write_table
+from tallyloom.sources.tables import read_table, stored, write_table
 
 
 def _employees(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,20 +71,14 @@ def salary_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _write_split(spark: SparkSession, flagged: DataFrame, keys, name: str) -> DataFrame:
     """Write quarantined and clean rows to two tables; return the quarantine table.
 
-    The flagged rows feed both writes, so they are kept (memory, spilling to
-    disk) for the second write instead of being recomputed; a lost block is
-    rebuilt from lineage.
+    The flagged rows feed both, so they are stored once first.
     """
     wh = open_warehouse(spark)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table = write_table(spark, validation.quarantined_rows(flagged, keys), wh.database,
-                            f"{name}_quarantine", wh.location(f"{name}_quarantine"),
-                            "parquet")
-        write_table(spark, validation.clean_rows(flagged, keys), wh.database,
-                    f"{name}_clean", wh.location(f"{name}_clean"), "parquet")
-    finally:
-        flagged.unpersist()
+    flagged = stored(flagged, f"{name}-flagged")
+    table = write_table(spark, validation.quarantined_rows(flagged, keys), wh.database,
+                        f"{name}_quarantine", wh.location(f"{name}_quarantine"), "parquet")
+    write_table(spark, validation.clean_rows(flagged, keys), wh.database,
+                f"{name}_clean", wh.location(f"{name}_clean"), "parquet")
     return spark.table(table)
 
 

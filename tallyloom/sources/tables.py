@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.session import new_work_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; column pruning and filters push into the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows below the shared checkpoint folder and return them read from there.
+
+    Later steps then start from files that outlive any executor, and the rows are
+    computed once however often they are used.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class RcfileUnavailable(RuntimeError):
     """RCFile tables need a Hive catalog; the session has none."""
 
@@ -32,9 +45,13 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, name: str,
     registered as an external table over the files), or ``rcfile``, which is a
     Hive storage format: it is created with Hive CTAS and raises
     :class:`RcfileUnavailable` when the session has no Hive catalog instead of
-    silently writing another format. Re-running overwrites, never appends.
+    silently writing another format. Re-running overwrites, never appends. A managed
+    table of that name is somebody else's and raises, as dropping it would delete its data.
     """
     table = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.catalog.getTable(
+            f"{database}.{name}").tableType == "MANAGED":
+        raise ValueError(f"{database}.{name} is a managed table and is not replaced")
     fmt = fmt.lower()
     if fmt == "rcfile":
         if not hive_catalog(spark):

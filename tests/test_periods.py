@@ -1,6 +1,7 @@
 import datetime as dt
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import periods
@@ -167,3 +168,37 @@ def test_period_lengths_keep_nulls(spark):
     assert (row.days, row.weeks, row.end_year) == (None, None, None)
     row = lengths.where(F.col("emp_no") == 3).collect()[0]
     assert (row.days, row.weeks, row.end_year) == (-1, -1 / 7, 1985)
+
+
+def _payroll_by_hand(people, periods):
+    import calendar
+
+    valid = {p for p in periods if None not in p and p[2] <= p[3] and p[0] in people}
+    if not valid:
+        return {}
+    month, last = (f(p[2] for p in valid).replace(day=1) for f in (min, max))
+    out = {}
+    while month <= last:
+        day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
+        best = {}
+        for emp, salary, start, end in valid:
+            if start <= day <= end:
+                best[emp] = max(best.get(emp, (start, salary)), (start, salary))
+        out[month] = (len(best), sum(s for _, s in best.values()))
+        month = day + dt.timedelta(days=1)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", None])
+def test_monthly_payroll_matches_a_count_by_hand(spark, data_dir, folder):
+    if folder:
+        employees = spark.read.parquet(f"{data_dir}/{folder}/employees_src.parquet")
+        salaries = spark.read.parquet(f"{data_dir}/{folder}/salaries_src.parquet")
+    else:
+        employees = spark.createDataFrame([], "emp_no bigint, birth_date date, first_name string, "
+                                              "last_name string, gender string")
+        salaries = spark.createDataFrame([], "emp_no bigint, salary int, from_date date, to_date date")
+    closed = periods.closed_salaries(salaries)
+    got = periods.monthly_payroll(periods.curated_employees(employees, salaries), closed)
+    want = _payroll_by_hand({r.emp_no for r in employees.collect()}, {tuple(r) for r in closed.collect()})
+    assert {r.month: (r.headcount, r.payroll) for r in got.collect()} == want

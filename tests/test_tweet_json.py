@@ -208,3 +208,25 @@ def test_an_unknown_weekday_gives_no_day(spark):
     lines = lines_df(spark, ['{"createddate":"%s Oct 16 09:12:44 +0000 2016"}' % d for d in ("Sun", "Foo")])
     got = archive.daily_tweet_counts(decode_tweet_lines(lines)).collect()
     assert {str(r.day): r.tweets for r in got} == {"2016-10-16": 1, "None": 1}
+
+
+def test_strings_are_neither_ids_nor_flags_nor_users(spark):
+    lines = lines_df(spark, ['{"user":{"id":"12","geoenabled":"true","name":"n"}}',
+                             '{"user":{"id":12,"name":"12","geoEnabled":true,"screenname":"true"}}',
+                             '{"user":"{\\"id\\":5}"}', '{"user":{"Id":"5","id":5,"name":"\\"x"}}'])
+    got = [(r.user_id, r.geoenabled, r.name) for r in decode_tweet_lines(lines).orderBy("line_id").collect()]
+    assert got == [(None, None, "n"), (12, True, "12"), (None, None, None), (5, None, '"x')]
+
+
+def test_strict_loading_refuses_whole_files(spark):
+    # Made-up files: one with a truncated line, one blank, one sound.
+    lines = spark.createDataFrame(
+        [(1, "a", '{"createddate":"x"}'), (2, "a", '{"createddate":'), (3, "a", "42"), (4, "b", " "),
+         (5, "c", '{"createddate":"y"}'), (6, "c", '{"createddate":"y"}'), (7, "c", "")],
+        "line_id bigint, file_name string, line string")
+    files = archive.first_bad_lines(lines)
+    assert {r.file_name: r.first_bad_line_id for r in files.collect()} == {"a": 2, "b": None, "c": None}
+    rows = archive.load_strictly(lines, files).collect()
+    assert sorted((r.file_name, r.line_id, r.createddate) for r in rows) == [("c", 5, "y"), ("c", 6, "y")]
+    with pytest.raises(Exception, match="malformed archive line"):
+        decode_tweet_lines(lines, strict=True).collect()
