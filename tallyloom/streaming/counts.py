@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import utc_hour
+from tallyloom.functions.text import split_on_spaces
 from tallyloom.operators.hashtags import hashtag_occurrences
 from tallyloom.operators.words import words
 from tallyloom.session import rocksdb_state, shuffle_partitions
@@ -90,14 +91,44 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
         return writer.start()
 
 
-def start_debug_sink(updates: DataFrame, capture_as: str | None = None) -> StreamingQuery:
-    """Print all updated counts of each batch to the console, for manual runs.
+def start_debug_sink(updates: DataFrame, capture_as: str | None = None, folder: str | None = None,
+                     checkpoint: str | None = None) -> StreamingQuery:
+    """Show every updated count of each batch, none hidden or shortened.
 
-    With ``capture_as`` the updates are kept instead in an in-memory table of
-    that name on the driver -- only for small local runs and tests.
+    By default updates are printed to the console. With ``folder`` each batch writes
+    them as JSON lines to a folder of its own (see :func:`read_debug_output`), so that
+    nothing passes through one machine, however large the stream. With ``capture_as``
+    they are kept in an in-memory table of that name -- only for small local runs.
     """
     writer = updates.writeStream.outputMode("update")
+    if folder:
+        def show(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").json(f"{folder}/batch={batch_id}")
+
+        return writer.foreachBatch(show).option("checkpointLocation", checkpoint).start()
     if capture_as:
         return writer.format("memory").queryName(capture_as).start()
     return (writer.format("console").option("numRows", str(2**31 - 1))
             .option("truncate", "false").start())
+
+
+def read_debug_output(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """All updates that the debug sink has shown: landing hour, key and running count."""
+    return spark.read.schema(f"`{key}` STRING, count BIGINT, batch_start TIMESTAMP").json(folder).select(
+        "batch_start", key, "count")
+
+
+def debug_report(sentences: DataFrame, shown: DataFrame) -> DataFrame:
+    """Per landing hour: sentences and words that came in, updates shown and new words.
+
+    ``shown`` is the debug output of a word count that took one landing hour per batch.
+    """
+    taken = sentences.groupBy(utc_hour("arrived_at").alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("sentences"),
+        F.sum(F.coalesce(F.array_size(split_on_spaces("sentence")), F.lit(0))).alias("words"))
+    updates = shown.groupBy("batch_start").agg(F.count(F.lit(1)).alias("updates"))
+    new = (shown.groupBy("word").agg(F.min("batch_start").alias("batch_start"))
+           .groupBy("batch_start").agg(F.count(F.lit(1)).alias("new_words")))
+    return taken.join(updates, "batch_start", "left").join(new, "batch_start", "left").select(
+        "batch_start", "sentences", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("words", "updates", "new_words")])

@@ -21,10 +21,15 @@ def start_landing(spark: SparkSession, landing: str, schema: StructType | str,
                   available_now: bool = True) -> StreamingQuery:
     """Append every landed row, unchanged, to the Parquet table at ``table_path``."""
     stream = read_landed(spark, landing, schema, fmt, max_files_per_trigger)
+    return append_stream(stream, table_path, checkpoint, available_now)
+
+
+def append_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+                  ) -> StreamingQuery:
+    """Append the rows of any stream to the Parquet table at ``table_path``."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_landed_table(spark: SparkSession, table_path: str) -> DataFrame:

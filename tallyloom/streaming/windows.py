@@ -34,17 +34,21 @@ def hourly_counts_watermarked(statuses: DataFrame, delay: str = "1 hour") -> Dat
 
 def start_hourly_counts(spark: SparkSession, statuses: DataFrame, output: str,
                         checkpoint: str, delay: str = "1 hour",
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Start the watermarked hourly count; each batch's updates go to its own folder."""
+                        state_partitions: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start the watermarked hourly count; each batch's updates go to its own folder.
+
+    ``available_now`` processes what has landed and stops; otherwise the query goes on.
+    """
     counts = hourly_counts_watermarked(statuses, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/hourly-counts/batch={batch_id}")
 
     with shuffle_partitions(spark, state_partitions):
-        return (counts.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+        writer = (counts.writeStream.outputMode("update").foreachBatch(write)
+                  .option("checkpointLocation", checkpoint))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
