@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 8_000_000
+    batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4_000_000
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of text, one row at least.
 

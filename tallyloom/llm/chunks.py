@@ -19,16 +19,28 @@ from tallyloom.llm.batches import spans
 #: Takes chunks, returns all their ids in one array and the number of ids of each.
 EncodeChunks = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
+#: Cuts a chunk into two that have the same ids one after the other; the second may be empty.
+CutChunk = Callable[[str], tuple[str, str]]
+
 #: A space with white space on both sides, or before it and the end of the text behind it.
 _INSIDE_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 
 
+#: Memory that a chunk takes in the table beside its characters and ids.
+_CHUNK_BYTES = 180
+
+
 class ChunkEncoder:
-    """Encodes texts through a table of chunks, emptied when it holds ``most_chunks``."""
+    """Encodes texts through a table of chunks that takes about ``most_bytes``.
+
+    A full table keeps the chunks that came up more than once since it was last full.
+    With ``cut_chunk``, chunks such as "word," take their ids from "word" and ",".
+    """
 
-    def __init__(self, encode_chunks: EncodeChunks, most_chunks: int = 1_200_000) -> None:
+    def __init__(self, encode_chunks: EncodeChunks, most_bytes: int = 48_000_000, cut_chunk: CutChunk | None = None) -> None:
         self._encode_chunks = encode_chunks
-        self._most_chunks = most_chunks
+        self._most_bytes = most_bytes
+        self._cut_chunk = cut_chunk
         self._clear()
 
     def _clear(self) -> None:
@@ -36,12 +48,23 @@ class ChunkEncoder:
         self._ids = np.zeros(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 14, np.int64)
         self._lengths = np.zeros(1 << 14, np.int64)
-        self._used = 0
+        self._seen = np.zeros(1 << 14, np.int64)
+        self._used = self._chars = 0
+
+    def _bytes(self) -> int:
+        return self._chars + 4 * self._used + _CHUNK_BYTES * len(self._index)
+
+    def _shrink(self) -> None:
+        keys, seen, starts, lengths, ids = list(self._index), self._seen, self._starts, self._lengths, self._ids
+        self._clear()
+        kept = np.flatnonzero(seen[: len(keys)] > 1)
+        if len(kept) <= len(keys) // 2:
+            self._add([keys[i] for i in kept.tolist()], ids[spans(starts[kept], lengths[kept])], lengths[kept])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each text."""
-        if len(self._index) > self._most_chunks:
-            self._clear()
+        if self._bytes() > self._most_bytes:
+            self._shrink()
         keys: list[str | bytes] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -51,23 +74,38 @@ class ChunkEncoder:
         if new := set(keys).difference(self._index):
             self._learn(list(new))
         at = np.fromiter(map(self._index.__getitem__, keys), np.int64, len(keys))
+        self._seen[: len(self._index)] += np.bincount(at, minlength=len(self._index))
         lengths = self._lengths[at]
         ids = self._ids[spans(self._starts[at], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
         return ids, np.diff(ends, prepend=0)
 
     def _learn(self, keys: list[str | bytes]) -> None:
-        chunks = [k.decode() if isinstance(k, bytes) else " " + k for k in keys]
-        ids, lengths = self._encode_chunks(chunks)
-        first = len(self._index)
+        if self._cut_chunk:
+            cuts = {key: self._cut_chunk(key) for key in keys if isinstance(key, str)}
+            made = [key for key, (first, _) in cuts.items() if first != key]
+            parts = [part for key in made for part in cuts[key]]
+            whole = [key for key in keys if isinstance(key, bytes) or cuts[key][0] == key]
+            self._learn_whole(list(set(whole).union(parts).difference(self._index)))
+            at = np.fromiter(map(self._index.__getitem__, parts), np.int64, len(parts))
+            lengths = self._lengths[at]
+            self._add(made, self._ids[spans(self._starts[at], lengths)], lengths.reshape(-1, 2).sum(axis=1))
+        else:
+            self._learn_whole(keys)
+
+    def _learn_whole(self, keys: list[str | bytes]) -> None:
+        self._add(keys, *self._encode_chunks([k.decode() if isinstance(k, bytes) else " " + k for k in keys]))
+
+    def _add(self, keys: list[str | bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        first, last = len(self._index), len(self._index) + len(keys)
         self._ids = _room(self._ids, self._used + len(ids))
-        self._starts = _room(self._starts, first + len(keys))
-        self._lengths = _room(self._lengths, first + len(keys))
+        self._starts, self._lengths, self._seen = (_room(x, last) for x in (self._starts, self._lengths, self._seen))
         self._ids[self._used : self._used + len(ids)] = ids
-        self._starts[first : first + len(keys)] = self._used + np.cumsum(lengths) - lengths
-        self._lengths[first : first + len(keys)] = lengths
+        self._starts[first:last] = self._used + np.cumsum(lengths) - lengths
+        self._lengths[first:last] = lengths
         self._used += len(ids)
-        self._index.update(zip(keys, range(first, first + len(keys))))
+        self._chars += sum(map(len, keys))
+        self._index.update(zip(keys, range(first, last)))
 
 
 def _cut(text: str) -> list[str | bytes]:

@@ -99,10 +99,9 @@ def touched(tree: CountTree, edits: list[tuple[int, int, int]]) -> list[list[int
 def with_counts(docs: DataFrame, ranks_path: str, text: str = "text", tree: str = "token_tree") -> DataFrame:
     """Add the column ``tree``, the segment tree of each text. A null text counts as empty.
 
-    Raises if ``docs`` already has a column of that name.
+    A column of that name in ``docs`` is replaced.
     """
-    if tree in docs.columns:
-        raise ValueError(f"there is a column {tree!r} already; name another one")
+    docs = docs.drop(tree)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)
@@ -127,7 +126,9 @@ def with_edits_counted(
     ``text`` is the text after the edits and ``tree`` the tree from before them. ``edits``
     is an array of structs (start, end, length): characters start to end of the old text
     became ``length`` characters; in order, without overlap, null or empty for none.
+    Columns of ``revised`` named like the two new ones are replaced.
     """
+    revised = revised.drop("n_tokens", "n_encoded_chars")
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks_path)

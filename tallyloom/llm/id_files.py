@@ -38,12 +38,35 @@ def _encoder(path: str) -> tuple[ChunkEncoder, int]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+    # In tokenizers that mark word ends, a word of letters has exactly one id that ends a word.
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-    return ChunkEncoder(encode), tokenizer.get_vocab_size()
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.array([bool(suffix) and x[:1] == " " and x[1:].isalpha() for x in chunks], bool)
+        words = [x for x, is_plain in zip(chunks, plain) if is_plain]
+        found = tokenizer.encode_batch_fast(["".join(words[i : i + 200]) for i in range(0, len(words), 200)], add_special_tokens=False)
+        joined = np.array([i for x in found for i in x.ids], np.uint32)
+        sizes = np.diff(np.flatnonzero(ends[joined]), prepend=-1)
+        if len(sizes) != len(words):
+            raise ValueError(f"{path} does not end every word with {suffix}")
+        single = [x.ids for x in tokenizer.encode_batch_fast([x for x, p in zip(chunks, plain) if not p], add_special_tokens=False)]
+        lengths = np.zeros(len(chunks), np.int64)
+        lengths[plain], lengths[~plain] = sizes, [len(x) for x in single]
+        ids = np.zeros(int(lengths.sum()), np.uint32)
+        of_word = np.repeat(plain, lengths)
+        ids[of_word], ids[~of_word] = joined, [i for x in single for i in x]
+        return ids, lengths
+
+    return ChunkEncoder(encode, cut_chunk=_word_and_mark if suffix else None), tokenizer.get_vocab_size()
+
+
+def _word_and_mark(chunk: str) -> tuple[str, str]:
+    """Cut off punctuation that follows a word of letters; word tokenizers keep the two apart."""
+    word = chunk.rstrip(".,;:!?")
+    return (word, chunk[len(word) :]) if len(word) < len(chunk) and word.isalpha() else (chunk, "")
 
 
 def id_type(tokenizer_path: str) -> str:
