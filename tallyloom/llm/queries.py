@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, decontamination, exact_dedup, id_files, jaccard, language, shards, toxicity
+from tallyloom.llm import (bpe, decontamination, exact_dedup, id_files, jaccard, language, ranked_search, shards, toxicity,
+                           whitening)
 from tallyloom.llm.samples import fold
 from tallyloom.session import new_work_dir
 
@@ -78,3 +79,13 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word runs agree by 90 percent or more."""
     return jaccard.link_documents(_documents(spark, folder), words=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 main components, each with variance one."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
