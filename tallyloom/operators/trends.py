@@ -10,6 +10,8 @@ are always the same, so no per-hashtag series is ever gathered.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,28 +50,31 @@ def linear_trend(hourly: DataFrame, key: str, history: int = 6) -> DataFrame:
 
 
 def hashtag_trend_forecast(feed: DataFrame, history: int = 6) -> DataFrame:
-    """Hashtags on the rise, with a forecast for the hour after the feed's latest one.
+    """Hashtags on the rise in a feed; see :func:`rising_hashtags`."""
+    first, latest = feed.agg(F.min(utc_hour("arrived_at")), F.max(utc_hour("arrived_at"))).first()
+    return rising_hashtags(hourly_landing_counts(feed), first, latest, history)
+
+
+def rising_hashtags(hourly: DataFrame, first: dt.datetime | None, latest: dt.datetime | None, history: int = 6) -> DataFrame:
+    """Hashtags on the rise, with a forecast for the hour after the latest one.
 
-    The trend is fitted to the last ``history`` landing hours, or to as many as the
-    feed has; hours before it began are unknown, not zero. ``hour_start`` is the hour
-    forecast and ``count`` the occurrences in the latest hour. A feed of less than two
-    hours has no trend and gives no row.
+    ``hourly`` has the occurrences by ``hour_start`` and ``hashtag``. The trend is fitted to
+    the last ``history`` hours, or to as many as there are since ``first``; hours before it
+    are unknown, not zero. In the result ``hour_start`` is the hour forecast and ``count`` the
+    occurrences in the latest hour. Less than two hours have no trend and give no row.
     """
-    hour = F.floor(F.unix_seconds("arrived_at") / 3600)
-    first, latest = feed.agg(F.min(hour), F.max(hour)).first()
-    n = min(history, latest - first + 1) if latest is not None else 0
-    x = F.col("_h") - F.lit(latest)
-    recent = (hourly_landing_counts(feed)
-              .withColumn("_h", F.floor(F.unix_seconds("hour_start") / 3600))
-              .where(x > -n if n > 1 else F.lit(False)))
+    hours = 0 if latest is None else int((latest - first).total_seconds()) // 3600 + 1
+    n = min(history, hours)
+    x = F.timestamp_diff("HOUR", F.lit(latest).cast("timestamp"), F.col("hour_start"))
+    recent = hourly.withColumn("_x", x).where(F.col("_x") > -n if n > 1 else F.lit(False))
     mean_x = -(n - 1) / 2.0
     sxx = max(1.0, n * (n * n - 1) / 12.0)
     total = F.sum("count")
-    slope = (F.sum(x * F.col("count")) - F.lit(mean_x) * total) / F.lit(sxx)
+    slope = (F.sum(F.col("_x") * F.col("count")) - F.lit(mean_x) * total) / F.lit(sxx)
     fitted = recent.groupBy("hashtag").agg(
-        F.coalesce(F.sum(F.when(x == 0, F.col("count"))), F.lit(0)).alias("count"),
+        F.coalesce(F.sum(F.when(F.col("_x") == 0, F.col("count"))), F.lit(0)).alias("count"),
         slope.alias("trend"), (total / F.lit(float(max(1, n)))).alias("_level"))
     ahead = F.greatest(F.lit(0.0), F.col("_level") + F.col("trend") * F.lit(1.0 - mean_x))
+    following = F.lit(latest).cast("timestamp") + F.expr("INTERVAL 1 HOUR")
     return (fitted.where(F.col("trend") > 0)
-            .select(F.timestamp_seconds(F.lit(((latest or 0) + 1) * 3600)).alias("hour_start"),
-                    "hashtag", "count", "trend", ahead.alias("forecast")))
+            .select(following.alias("hour_start"), "hashtag", "count", "trend", ahead.alias("forecast")))

@@ -2,17 +2,16 @@
 
 Layout below the output path::
 
-    <prefix>/batch=<id>/batch_start=<yyyy-MM-ddTHHZ>/part-*.txt      ('key,count' lines)
+    <prefix>/batch=<id>/batch_start=<yyyy-MM-ddTHHZ>/file=<name>/part-*.txt  ('key,count' lines)
     <prefix>/batch=<id>/batch_start=<yyyy-MM-ddTHHZ>/part-*.parquet  (key, count)
 
 ``batch`` is the micro-batch id and ``batch_start`` the landing hour in which
 the key was last touched (the batch's own hour when a batch is one landing
 hour). Text lines have no header or quoting. A batch is written with
 overwrite mode into its own folder, so a retried batch replaces exactly its own
-files. No text file exceeds ``max_file_bytes`` unless one line is larger:
-files are cut by record count, and if a batch holds lines too wide for the
-default cut, it is rewritten from its own files with a cut from its widest
-line. Parquet suits keys that may hold newlines (words).
+files. No text file exceeds ``max_file_bytes`` unless one line is larger: a running
+sum of bytes assigns each line to a file before anything is written. Parquet suits
+keys that may hold newlines (words).
 """
 
 from __future__ import annotations
@@ -24,8 +23,6 @@ from tallyloom.functions.text import parse_record_line, record_line
 
 # Landing hour as folder text, e.g. '2016-10-16T09Z' (UTC, no ':' for Hadoop paths).
 _HOUR_TEXT = "yyyy-MM-dd'T'HH'Z'"
-# Record cut assumed before a batch's widest line is known.
-_ASSUMED_LINE_BYTES = 256
 
 
 def hour_text(ts) -> F.Column:
@@ -35,22 +32,19 @@ def hour_text(ts) -> F.Column:
     return F.date_format(utc, _HOUR_TEXT)
 
 
-def _hadoop_fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def cut_into_files(lines: DataFrame, groups: list[str], most: int, slices: int) -> DataFrame:
+    """Add ``file``, such that no file of ``value`` lines has more than ``most`` bytes if it has two lines.
 
-
-def _file_sizes(spark: SparkSession, folder: str) -> list[int]:
-    """Sizes of the data files below a folder, from a listing (no Spark job)."""
-    path, fs = _hadoop_fs(spark, folder)
-    files = fs.listFiles(path, True)
-    sizes = []
-    while files.hasNext():
-        status = files.next()
-        if not status.getPath().getName().startswith(("_", ".")):
-            sizes.append(status.getLen())
-    return sizes
+    Lines are dealt to ``slices`` by hash. Within a slice a file takes the lines that begin in
+    the same half of ``most``, so the last one still fits; longer lines get files of their own.
+    """
+    size = F.octet_length("value") + 1  # with its line feed
+    part = Window.partitionBy(*groups, "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (lines.withColumn("_slice", F.pmod(F.xxhash64("value"), F.lit(slices)))
+              .withColumn("_before", F.coalesce(F.sum(size).over(part), F.lit(0))))
+    half = max(1, most // 2)
+    number = F.when(size > half, F.concat(F.lit("at"), "_before")).otherwise(F.floor(F.col("_before") / half).cast("string"))
+    return placed.withColumn("file", F.concat_ws("-", "_slice", number)).drop("_slice", "_before")
 
 
 class ChangelogWriter:
@@ -69,42 +63,22 @@ class ChangelogWriter:
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{self.prefix}/batch={batch_id}"
 
-    def _write(self, rows: DataFrame, target: str, per_file: int) -> None:
-        if self.hour_folders:
-            out = rows.write.partitionBy("batch_start")
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        hour = [hour_text(F.col("batch_start")).alias("batch_start")] if self.hour_folders else []
+        folders = ["batch_start"] if self.hour_folders else []
+        if self.fmt == "text":
+            # As many slices as the count has state partitions.
+            slices = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            lines = batch.select(record_line(self.key, "count").alias("value"), *hour)
+            rows, folders = cut_into_files(lines, folders, self.max_file_bytes, slices), [*folders, "file"]
         else:
-            out = rows.drop("batch_start").write
-        out = out.mode("overwrite").option("maxRecordsPerFile", str(per_file))
+            rows = batch.select(self.key, "count", *hour)
+        out = rows.write.mode("overwrite")
+        out = out.partitionBy(*folders) if folders else out
         if self.fmt == "text":
-            out.text(target)
+            out.text(self.folder(batch_id))
         else:
-            out.parquet(target)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        hour = hour_text(F.col("batch_start")).alias("batch_start")
-        target = self.folder(batch_id)
-        if self.fmt != "text":
-            self._write(batch.select(self.key, "count", hour), target, 1_000_000)
-            return
-        rows = batch.select(record_line(self.key, "count").alias("value"), hour)
-        self._write(rows, target, max(1, self.max_file_bytes // _ASSUMED_LINE_BYTES))
-        spark = batch.sparkSession
-        if any(s > self.max_file_bytes for s in _file_sizes(spark, target)):
-            self._recut(spark, target)
-
-    def _recut(self, spark: SparkSession, target: str) -> None:
-        """Rewrite a batch whose lines were wider than assumed, from its own files."""
-        schema = "value STRING, batch_start STRING" if self.hour_folders else "value STRING"
-        written = spark.read.schema(schema).text(target)
-        widest = written.agg(F.max(F.octet_length("value") + 1)).first()[0]
-        # Written outside the changelog root so readers never see it half done.
-        recut = target.replace(f"{self.path}/{self.prefix}/", f"{self.path}/_recut/{self.prefix}/")
-        self._write(written, recut, max(1, self.max_file_bytes // widest))
-        path, fs = _hadoop_fs(spark, target)
-        fs.delete(path, True)
-        if not fs.rename(_hadoop_fs(spark, recut)[0], path):
-            # Failing the batch keeps it uncommitted, so a retry writes it again.
-            raise OSError(f"could not move {recut} to {target}")
+            out.option("maxRecordsPerFile", "1000000").parquet(self.folder(batch_id))
 
 
 def _batch_start(folder_value):

@@ -1,9 +1,12 @@
 import datetime as dt
 import json
+import os
 
+from tallyloom.operators.trends import hashtag_trend_forecast
 from tallyloom.streaming import counts
 from tallyloom.streaming.archiving import archive_lines, start_archiving
 from tallyloom.streaming.current import read_current_statuses, start_current_statuses
+from tallyloom.streaming.forecasts import read_trend_forecast, start_trend_forecasts
 
 _SCHEMA = ("seq bigint, kind string, status_id bigint, created_at timestamp, author struct<id bigint, "
            "screen_name string, name string, location string, geo_enabled boolean>, text string, "
@@ -37,6 +40,34 @@ def test_current_statuses_do_not_depend_on_batches(spark, scratch):
         assert got == {(10, 1, None, "again"), (13, 1, "Perth", "t"), (14, None, None, "t")}, name
 
 
+def test_a_replayed_batch_replaces_its_version(spark, scratch):
+    for i, cut in enumerate((_ROWS[:6], _ROWS[6:])):
+        spark.createDataFrame(cut, _SCHEMA).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(_SCHEMA).parquet(f"{scratch}/in")
+        start_current_statuses(stream, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
+    os.remove(f"{scratch}/cp/commits/1")
+    os.remove(f"{scratch}/table/batch=1/_SUCCESS")  # a version that was never finished
+    assert {r.status_id for r in read_current_statuses(spark, f"{scratch}/table").collect()} == {10, 11}
+    start_current_statuses(stream, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
+    assert {r.status_id for r in read_current_statuses(spark, f"{scratch}/table").collect()} == {10, 13, 14}
+
+
+def test_forecasts_follow_each_batch(spark, scratch):
+    schema = "arrived_at timestamp, kind string, entities struct<hashtags array<struct<text string>>>"
+    hours = [["up", "flat"], ["up"] * 2 + ["flat"], ["up"] * 3 + ["flat"], ["flat"] * 5]
+    seen = []
+    for i, tags in enumerate(hours):
+        rows = [(dt.datetime(2016, 10, 16, 9 + i, 30), "status", ([(t,)],)) for t in tags]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        start_trend_forecasts(spark, stream, f"{scratch}/out", f"{scratch}/cp", state_partitions=2).awaitTermination()
+        got = read_trend_forecast(spark, f"{scratch}/out")
+        want = hashtag_trend_forecast(spark.read.parquet(f"{scratch}/in"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        seen.append({r.hashtag: r.forecast for r in got.collect()})
+    assert seen[:3] == [{}, {"up": 3.0}, {"up": 4.0}] and "flat" in seen[3]
+
+
 def test_archive_lines_hold_any_text_on_one_line(spark, scratch):
     text = 'a "b"\r\n\tc  café café {"x":1}'
     spark.createDataFrame([_status(1, 1, 2**40, text), *_ROWS[:2]], _SCHEMA).write.parquet(f"{scratch}/in")

@@ -153,7 +153,7 @@ def test_landing_is_exactly_once_across_restarts(spark, scratch):
     assert rows == [(1, "one"), (1, "one"), (2, "two\tlines\n")]
 
 
-def test_wide_lines_are_recut_under_the_cap(spark, scratch):
+def test_wide_lines_stay_under_the_cap(spark, scratch):
     land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
     tags = [f"{i:03d}" + "w" * 400 for i in range(40)]
     land.land(status_rows([(1, 0, "status", 1, tags)]), "h0")
@@ -264,21 +264,16 @@ def test_increments_of_several_batches_in_one_hour_are_summed(spark):
     assert sorted((r.hour_start, r["count"]) for r in got.collect()) == [(hour, 9), (hour + dt.timedelta(hours=1), 1)]
 
 
-def test_a_failed_move_fails_the_batch(spark, scratch, monkeypatch):
-    class Stuck:
-        """A file system that, like HDFS, reports a failed rename by returning false."""
-
-        def delete(self, *_):
-            return True
-
-        def rename(self, *_):
-            return False
-
-    sink = cl.ChangelogWriter(f"{scratch}/out", "k", max_file_bytes=100, hour_folders=False)
-    spark.createDataFrame([("x" * 200,)], "value string").write.text(sink.folder(0))
-    monkeypatch.setattr(cl, "_hadoop_fs", lambda spark, folder: (folder, Stuck()))
-    with pytest.raises(OSError, match="could not move"):
-        sink._recut(spark, sink.folder(0))
+def test_lines_of_any_width_are_cut_by_bytes(spark):
+    widths = [1, 3, 49, 50, 51, 99, 100, 101, 400, *range(1, 60)]
+    lines = spark.createDataFrame([("é" * (w // 2) + "x" * (w % 2), h) for w in widths for h in "ab"], "value string, hour string")
+    for slices in (1, 3):
+        files = {}
+        for r in cl.cut_into_files(lines, ["hour"], 100, slices).collect():
+            files.setdefault((r.hour, r.file), []).append(len(r.value.encode()) + 1)
+        assert sum(map(len, files.values())) == 2 * len(widths)
+        assert all(sum(sizes) <= 100 or len(sizes) == 1 for sizes in files.values())
+        assert len(files) < 1.5 * len(widths)
 
 
 def test_text_sentences_stream_word_counts(spark, scratch):
