@@ -13,14 +13,20 @@ JSON values arrive as their JSON text); its keys are lower-cased once when
 matching key, found with ``array_position`` on the reversed key list.
 Everything stays inside Spark's JSON parser and code-generated expressions: no
 Python runs per line.
+
+``from_json`` writes nested values and numbers anew (``1.50`` becomes ``1.5``). Only
+Spark's reader of JSON files keeps their text, so the few lines with such a value in a
+text column are written to files and read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tallyloom.functions.text import blank_text
+from tallyloom.session import new_work_dir
 
 # Declared field names of the tweet archive table, top level then `user`.
 TWEET_FIELDS = ("createddate", "geolocation", "tweetmessage")
@@ -33,6 +39,13 @@ _MAP = "map<string,string>"
 # JSON proper: no single quotes, no NaN or Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_TEXT = r"^-?[0-9]+$"
+# A text column, or a key with an escape in it, whose value is neither a string nor null.
+_UNQUOTED = (r'(?i)(?:"(?:createddate|geolocation|tweetmessage|name|screenname|userlocation)|\\u[0-9a-f]{4}[^"]*)'
+             r'"\s*+:\s*+[^"n]')
+# A string that may spell an object: its first character is a brace or escaped.
+_SPELLED = r':\s*+"\s*+[{\\]'
+# Separates lines in files; valid JSON never holds it unescaped.
+_RECORD_END = "\x1e"
 
 
 def _object_map(text: Column) -> Column:
@@ -84,6 +97,29 @@ def is_json_object(line: Column | str) -> Column:
     return F.coalesce(whole_line_object(line).isNotNull(), F.lit(False))
 
 
+def _source_map(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the map of the JSON object in ``text`` with values as written; NULL if there is none."""
+    path = new_work_dir(rows.sparkSession, "json-values")
+    kept = F.to_json(F.struct(*rows.columns))
+    lines = rows.select(F.concat(F.lit('{"kept":'), kept, F.lit(',"own":'), F.coalesce(F.col(text), F.lit("null")), F.lit("}")))
+    lines.write.option("lineSep", _RECORD_END).text(path)
+    fields = StructType([StructField("kept", rows.schema), StructField("own", MapType(StringType(), StringType()))])
+    return (rows.sparkSession.read.schema(fields).option("lineSep", _RECORD_END).json(path)
+            .select("kept.*", F.col("own").alias(name)))
+
+
+def _tweet_fields(rows: DataFrame, keep: tuple[str, ...], fold_keys: bool) -> DataFrame:
+    """Top-level fields from the map ``_top``, and ``_text``, the JSON text of ``user`` if it is no string."""
+    keys, values = _lookup_arrays(F.col("_top"), fold_keys)
+    top = rows.select(*keep, "_line", keys.alias("_tk"), values.alias("_tv"))
+    tk, tv = F.col("_tk"), F.col("_tv")
+    # Only where a string may spell an object are the types of the values looked up.
+    typed = F.when(F.col("_line").rlike(_SPELLED), F.from_json("_line", "map<string,variant>", _STRICT))
+    kind = F.schema_of_variant(_last_match(*_lookup_arrays(typed, fold_keys), "user"))
+    return top.select(*keep, *[_last_match(tk, tv, f).alias(f) for f in TWEET_FIELDS],
+                      F.when(F.coalesce(kind, F.lit("")) != "STRING", _last_match(tk, tv, "user")).alias("_text"))
+
+
 def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
                        keep: tuple[str, ...] = ("line_id",), fold_keys: bool = True,
                        wide_ids: bool = False, strict: bool = False) -> DataFrame:
@@ -100,26 +136,27 @@ def decode_tweet_lines(lines: DataFrame, line_col: str = "line",
     ``keep`` names input columns (such as the line id) carried through.
     """
     line = F.col(line_col)
-    parsed = (lines.where(~blank_text(line))
-              .select(*keep, line.alias("_line"), _marked_parse(line).alias("_parsed"))
-              .select(*keep, "_line", _if_intact(F.col("_line"), F.col("_parsed")).alias("_top")))
-    if strict:
-        refused = F.raise_error(F.concat(F.lit("malformed archive line: "), F.substring("_line", 1, 200)))
-        parsed = parsed.withColumn("_top", F.coalesce("_top", refused.cast(_MAP)))
-    top_keys, top_values = _lookup_arrays(F.col("_top"), fold_keys)
-    top = parsed.select(*keep, "_line", top_keys.alias("_tk"), top_values.alias("_tv"))
-    tk, tv = F.col("_tk"), F.col("_tv")
-    # A string that spells an object is no user.
-    spelled = F.col("_line").rlike(("(?i)" if fold_keys else "") + r'"user"\s*:\s*"\s*\{')
-    with_user = top.select(
-        *keep,
-        *[_last_match(tk, tv, f).alias(f) for f in TWEET_FIELDS],
-        F.when(~spelled, _last_match(tk, tv, "user")).alias("_text"))
+    rows = lines.where(~blank_text(line)).select(*keep, line.alias("_line"))
+
+    def checked(some: DataFrame) -> DataFrame:
+        parsed = some.select(*keep, "_line", _marked_parse(F.col("_line")).alias("_parsed"))
+        parsed = parsed.select(*keep, "_line", _if_intact(F.col("_line"), F.col("_parsed")).alias("_top"))
+        if strict:
+            refused = F.raise_error(F.concat(F.lit("malformed archive line: "), F.substring("_line", 1, 200)))
+            parsed = parsed.withColumn("_top", F.coalesce("_top", refused.cast(_MAP)))
+        return parsed
+
+    unquoted = F.col("_line").rlike(_UNQUOTED)
+    usual = _tweet_fields(checked(rows.where(~unquoted)), keep, fold_keys).withColumn("_user", _object_map(F.col("_text")))
+    valid = checked(rows.where(unquoted)).select(*keep, "_line", F.when(F.col("_top").isNotNull(), F.col("_line")).alias("_valid"))
+    written = _tweet_fields(_source_map(valid, "_valid", "_top"), keep, fold_keys)
+    # A user that is an object in source text; numbers, lists and flags are none.
+    written = written.withColumn("_object", F.when(F.col("_text").startswith("{"), F.col("_text")))
+    with_user = usual.unionByName(_source_map(written, "_object", "_user").drop("_object"))
     # Only where an id or a flag may be a string are the types of the values looked up.
-    typed = F.when(F.col("_text").rlike('(?i)"(id|geoenabled)":"'),
+    typed = F.when(F.col("_text").rlike(r'(?i)"(id|geoenabled)"\s*:\s*"'),
                    F.from_json("_text", "map<string,variant>", _STRICT))
-    with_user = with_user.select(*keep, *TWEET_FIELDS, _object_map(F.col("_text")).alias("_user"),
-                                 typed.alias("_typed"))
+    with_user = with_user.select(*keep, *TWEET_FIELDS, "_user", typed.alias("_typed"))
     user_keys, user_values = _lookup_arrays(F.col("_user"), fold_keys)
     users = with_user.select(*keep, *TWEET_FIELDS, "_typed", user_keys.alias("_uk"),
                              user_values.alias("_uv"))

@@ -66,33 +66,40 @@ def _py_decode(line, fold=True, wide=False):
     if not line.strip():
         return "skip"
     try:
-        pairs = json.loads(line, object_pairs_hook=lambda p: p)
+        json.loads(line)
     except ValueError:
         return (None,) * 8
-    if not isinstance(pairs, list):
-        return (None,) * 8
+    top = _members(line)
 
-    def pick(ps, name):
-        hit = [v for k, v in ps if (k.lower() if fold else k) == name]
-        return hit[-1] if hit else None
+    def pick(members, name):
+        hit = [v for k, v in members if (k.lower() if fold else k) == name]
+        return hit[-1] if hit else (None, None)
 
-    def text(v):
-        if v is None or isinstance(v, str):
-            return v
-        return json.dumps(v if not isinstance(v, list) else dict(v), separators=(",", ":"))
+    def text(member):
+        value, written = member
+        return value if value is None or isinstance(value, str) else written
 
-    user = pick(pairs, "user")
-    user = user if isinstance(user, list) else []
-    flag = pick(user, "geoenabled")
-    uid = pick(user, "id")
+    user = _members(pick(top, "user")[1]) if isinstance(pick(top, "user")[0], dict) else []
+    flag, uid = pick(user, "geoenabled")[0], pick(user, "id")[0]
     limit = 2 ** 63 if wide else 2 ** 31
     ok_id = isinstance(uid, int) and not isinstance(uid, bool) and -limit <= uid < limit
-    return (pick(pairs, "createddate") if isinstance(pick(pairs, "createddate"), str)
-            else text(pick(pairs, "createddate")),
-            text(pick(pairs, "geolocation")), text(pick(pairs, "tweetmessage")),
+    return (*[text(pick(top, f)) for f in ("createddate", "geolocation", "tweetmessage")],
             flag if isinstance(flag, bool) else None, uid if ok_id else None,
-            text(pick(user, "name")), text(pick(user, "screenname")),
-            text(pick(user, "userlocation")))
+            *[text(pick(user, f)) for f in ("name", "screenname", "userlocation")])
+
+
+def _members(text):
+    """Key, value and value as written for each member of a valid JSON object, repeats included."""
+    decoder, found, at = json.JSONDecoder(), [], text.find("{") + 1
+    skip = lambda i: next((j for j in range(i, len(text)) if text[j] not in " \t\r\n,:"), len(text))
+    if not text.strip().startswith("{"):
+        return found
+    while text[skip(at)] != "}":
+        key, at = decoder.raw_decode(text, skip(at))
+        start = skip(at)
+        value, at = decoder.raw_decode(text, start)
+        found.append((key, (value, text[start:at])))
+    return found
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -204,6 +211,17 @@ def test_only_strict_json_counts_as_an_object(spark):
     assert archive.malformed_lines(lines).count() == len(bad)
 
 
+def test_values_keep_their_text_and_users_are_found(spark):
+    lines = ['{"geolocation": {"lat": 1.50, "lon" : 2e1}, "user": {"id": 5, "name": [1.0, "é"], "screenname":"s"}}',
+             '{"extra":{"user":"{x"},"user":{"id":5,"screenname":"s"}}', '{"user":"{\\"id\\":5}","User":{"ID":6}}',
+             '{"user":{"id":6},"user":"{\\"id\\":5}"}', '{"user":{"id":6},"us\\u0065r":"\\u007b\\"id\\":5}"}',
+             '{"createdDate": -1.0E+2 ,"tweetmessage":true,"geolocation":[ ],"user":[{"id":1}]}',
+             '{"createddate":{"a":1}} x', '{"geoloc\\u0061tion":1.10,"user":7}', '{"tweetmessage":null,"user":{"name":null}}']
+    got = {r.line_id: tuple(r)[1:] for r in decode_tweet_lines(lines_df(spark, lines)).collect()}
+    assert got == {i: _py_decode(line) for i, line in enumerate(lines)}
+    assert got[0][1] == '{"lat": 1.50, "lon" : 2e1}' and got[1][4] == 5
+
+
 def test_an_unknown_weekday_gives_no_day(spark):
     lines = lines_df(spark, ['{"createddate":"%s Oct 16 09:12:44 +0000 2016"}' % d for d in ("Sun", "Foo")])
     got = archive.daily_tweet_counts(decode_tweet_lines(lines)).collect()
