@@ -45,7 +45,8 @@ def test_a_replayed_batch_replaces_its_version(spark, scratch):
         spark.createDataFrame(cut, _SCHEMA).write.mode("append").parquet(f"{scratch}/in")
         stream = spark.readStream.schema(_SCHEMA).parquet(f"{scratch}/in")
         start_current_statuses(stream, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
-    os.remove(f"{scratch}/cp/commits/1")
+    for name in ("1", ".1.crc"):  # as if the crash came before the commit
+        os.remove(f"{scratch}/cp/commits/{name}")
     os.remove(f"{scratch}/table/batch=1/_SUCCESS")  # a version that was never finished
     assert {r.status_id for r in read_current_statuses(spark, f"{scratch}/table").collect()} == {10, 11}
     start_current_statuses(stream, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
