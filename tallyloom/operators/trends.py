@@ -68,7 +68,7 @@ def rising_hashtags(hourly: DataFrame, first: dt.datetime | None, latest: dt.dat
     x = F.timestamp_diff("HOUR", F.lit(latest).cast("timestamp"), F.col("hour_start"))
     recent = hourly.withColumn("_x", x).where(F.col("_x") > -n if n > 1 else F.lit(False))
     mean_x = -(n - 1) / 2.0
-    sxx = max(1.0, n * (n * n - 1) / 12.0)
+    sxx = n * (n * n - 1) / 12.0 if n > 1 else 1.0
     total = F.sum("count")
     slope = (F.sum(F.col("_x") * F.col("count")) - F.lit(mean_x) * total) / F.lit(sxx)
     fitted = recent.groupBy("hashtag").agg(
