@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +26,49 @@ CENTROIDS = 4
 #: Most labelled texts of each language that the model is fitted on.
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
+#: Share of labelled pieces that may lie further off, and the part of their cosine that is asked for.
+ORDINARY = 0.01
+NEAREST_SHARE = 0.5
+#: Texts are held to the distances of texts of their length, in classes that double. The last
+#: class begins at 128 trigrams; beyond that a longer text does not come much nearer.
+LENGTH_CLASSES = 8
 _ROWS_AT_ONCE = 512
 _ASCII_LETTER = re.compile("[A-Za-z]")
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def trigram_counts(texts: list[str]) -> np.ndarray:
-    """Hashed trigrams of the words of each text, one row a text; all 0 without a letter.
+def trigram_codes(text: str) -> np.ndarray:
+    """Hashes of the trigrams of the words of a text in their order; none without a letter.
 
     ASCII digits, marks and layout count as one space between words, so they say
     nothing about the language.
     """
-    out = np.zeros((len(texts), FEATURES), np.float32)
-    for row, text in enumerate(texts):
-        words = text.lower().encode("utf-8", "ignore").translate(_LETTERS).split()
-        data = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
-        if len(data) > 2 and (_ASCII_LETTER.search(text) or any(map(str.isalpha, text))):
-            codes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)
-            out[row] = np.bincount(codes >> np.uint32(32 - 12), minlength=FEATURES)
+    words = text.lower().encode("utf-8", "ignore").translate(_LETTERS).split()
+    data = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
+    if len(data) < 3 or not (_ASCII_LETTER.search(text) or any(map(str.isalpha, text))):
+        return np.zeros(0, np.uint32)
+    return (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(32 - 12)
+
+
+def counted(codes: list[np.ndarray]) -> np.ndarray:
+    """How often each hash occurs, one row for each array of hashes."""
+    out = np.zeros((len(codes), FEATURES), np.float32)
+    for row, own in enumerate(codes):
+        out[row] = np.bincount(own, minlength=FEATURES)
     return out
 
 
+def trigram_counts(texts: list[str]) -> np.ndarray:
+    """Counts of the hashed trigrams of each text."""
+    return counted([trigram_codes(x) for x in texts])
+
+
+def pieces(codes: np.ndarray) -> list[np.ndarray]:
+    """From the middle of a text, one piece for each length class that it can fill."""
+    sizes = [max(1, 3 << c >> 1) for c in range(LENGTH_CLASSES)]
+    return [codes[(len(codes) - n) // 2 :][:n] for n in sizes if n <= len(codes)]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids with their languages, term weights, and the least cosine by length."""
@@ -57,6 +79,10 @@ class LanguageModel:
     weights: np.ndarray
     least: np.ndarray
 
+    def cosines(self, counts: np.ndarray) -> np.ndarray:
+        """Of each row of trigram counts with each centroid."""
+        return scaled(counts * self.weights) @ self.centroids.T
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine from 0 to 1, and whether the text is rejected."""
         languages: list[str] = []
@@ -69,7 +95,7 @@ class LanguageModel:
             if not len(self.languages):
                 languages += [UNDETERMINED] * len(part)
                 continue
-            cosines = scaled(counts * self.weights) @ self.centroids.T
+            cosines = self.cosines(counts)
             best = cosines.argmax(axis=1)
             top = cosines[np.arange(len(part)), best].clip(0, 1)
             languages += [self.languages[self.owners[b]] if k else UNDETERMINED for b, k in zip(best, known)]
@@ -83,8 +109,8 @@ def scaled(rows: np.ndarray) -> np.ndarray:
 
 
 def length_class(sizes: np.ndarray) -> np.ndarray:
-    """0 for up to one trigram, then one class for each doubling, up to 15."""
-    return np.log2(np.maximum(sizes, 1)).astype(np.int64).clip(0, 15)
+    """0 for up to one trigram, then one class for each doubling; the last has no end."""
+    return np.log2(np.maximum(sizes, 1)).astype(np.int64).clip(0, LENGTH_CLASSES - 1)
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
@@ -123,14 +149,32 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "
         centroids.append(own)
         owners += [language] * len(own)
     stacked = np.concatenate(centroids) if centroids else np.zeros((0, FEATURES), np.float32)
-    least = np.zeros(16)
-    if len(found):
-        near = (vectors @ stacked.T).max(axis=1)
-        classes = length_class(np.array([r["size"] for r in found]))
-        for c in range(16):  # a quarter of what all but the remotest hundredth of such texts reach
-            own = near[classes == c]
-            least[c] = np.quantile(own, 0.01) / 4 if len(own) >= 20 else 0
-    return LanguageModel(languages, stacked, np.array(owners, np.int64), weights, least)
+    model = LanguageModel(languages, stacked, np.array(owners, np.int64), weights, np.zeros(LENGTH_CLASSES))
+    return replace(model, least=least_cosines(rows, model)) if len(found) else model
+
+
+def least_cosines(rows: DataFrame, model: LanguageModel) -> np.ndarray:
+    """For each length class the cosine that a text must exceed to count as a known language.
+
+    It is a share of what nearly all pieces of that length reach, cut from the labelled
+    texts. Classes longer than every labelled text take over the last value.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 1_000_000):
+            for text in batch.column("text").to_pylist():
+                cut = pieces(trigram_codes(text))
+                near = shared.value.cosines(counted(cut)).max(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(cut)), pa.int32()), pa.array(near.astype(np.float64))], names=["class", "cosine"])
+
+    reached = rows.mapInArrow(measure, "class int, cosine double").groupBy("class").agg(
+        F.percentile_approx("cosine", ORDINARY, 10000).alias("cosine"))
+    least = np.zeros(LENGTH_CLASSES)
+    for r in reached.orderBy("class").collect():
+        least[r["class"] :] = r.cosine * NEAREST_SHARE
+    return least
 
 
 def cluster(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:

@@ -30,3 +30,12 @@ def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     some = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     assert [tuple(r) for r in language.identify(some, language.fit(none)).collect()] == [(1, "und", 0.0, True)]
+
+
+def test_short_texts_in_unknown_languages_are_rejected(spark):
+    draw = random.Random(5)
+    rows = [(i, sentence(draw, lang, draw.choice([12, 40, 300])), lang) for i, lang in enumerate(draw.choices(list(SOUNDS), k=240))]
+    model = language.fit(spark.createDataFrame(rows[:120], "doc_id long, text string, lang string"))
+    unknown = ["Сегодня утром мы пошли на рынок и купили овощи", "huomenna vihdoin pyydämme kysymyksen", "sdkjfh qwpeoi zxmcnb wjer poiuzt mnbvcx"]
+    assert model.predict(unknown + [x * 50 for x in unknown])[2].all()
+    assert not model.predict([text for _, text, _ in rows[120:]])[2].any()
