@@ -52,13 +52,14 @@ class ChangelogWriter:
 
     def __init__(self, path: str, key: str, prefix: str = "twitter-stream",
                  fmt: str = "text", max_file_bytes: int = 10 * 1024 * 1024,
-                 hour_folders: bool = True):
+                 hour_folders: bool = True, slices: int | None = None):
         self.path = path.rstrip("/")
         self.key = key
         self.prefix = prefix
         self.fmt = fmt
         self.max_file_bytes = max_file_bytes
         self.hour_folders = hour_folders
+        self.slices = slices
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{self.prefix}/batch={batch_id}"
@@ -67,8 +68,8 @@ class ChangelogWriter:
         hour = [hour_text(F.col("batch_start")).alias("batch_start")] if self.hour_folders else []
         folders = ["batch_start"] if self.hour_folders else []
         if self.fmt == "text":
-            # As many slices as the count has state partitions.
-            slices = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            # By default as many slices as the count has state partitions.
+            slices = self.slices or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             lines = batch.select(record_line(self.key, "count").alias("value"), *hour)
             rows, folders = cut_into_files(lines, folders, self.max_file_bytes, slices), [*folders, "file"]
         else:

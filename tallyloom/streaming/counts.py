@@ -6,13 +6,18 @@ micro-batch emits only the keys it touched, with their new totals -- a
 changelog. Each key also carries the latest landing hour it was seen in;
 because batches consume landing hours in order, that is the hour of the batch
 that touched it, which names the batch in the output.
+
+A feed with many landing hours to catch up on would need a batch for each of them.
+``start_hourly_changelog`` takes in several at once and still gives every hour its own
+updates, as if each had been a batch.
 """
 
 from __future__ import annotations
 
 import contextlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,8 +27,12 @@ from tallyloom.functions.text import split_on_spaces
 from tallyloom.operators.hashtags import hashtag_occurrences
 from tallyloom.operators.words import words
 from tallyloom.session import rocksdb_state, shuffle_partitions
+from tallyloom.streaming.batches import finished_batches
 from tallyloom.streaming.changelog import ChangelogWriter
 
+#: Changelog lines of a batch that one task sorts, at most, whatever hours they belong to.
+SLICE_LINES = 2_000_000
+
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType | str,
                 fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -91,6 +100,55 @@ def start_changelog(spark: SparkSession, events: DataFrame, key: str, output: st
         return writer.start()
 
 
+def start_hourly_updates(events: DataFrame, key: str, sink: Callable[[DataFrame, int], None], totals: str,
+                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand ``sink`` the updated counts of every landing hour, any number of hours in a batch.
+
+    Each hour has one row per key it touched, with the running count through that hour. An
+    hour should not be cut by the end of a batch, or it has updates from both.
+
+    The counts of each batch are written to a folder of their own below ``totals``, from which
+    the next one goes on. A batch that is replayed starts from the same earlier folder and
+    replaces its own. Earlier folders stay until they are removed; only the newest is needed.
+    """
+    earlier_first = Window.partitionBy(key).orderBy("new", "batch_start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.groupBy(key, "batch_start").agg(F.count(F.lit(1)).alias("count")).withColumn("new", F.lit(True))
+        before = [i for i in finished_batches(spark, totals) if i < batch_id]
+        if before:
+            known = spark.read.schema(rows.schema).parquet(f"{totals}/batch={before[-1]}")
+            known = known.groupBy(key).agg(F.max("batch_start").alias("batch_start"), F.max("count").alias("count"))
+            rows = rows.unionByName(known.withColumn("new", F.lit(False)))
+        running = F.sum("count").over(earlier_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rows.withColumn("count", running).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+        written = spark.read.schema(rows.schema).parquet(f"{totals}/batch={batch_id}")
+        sink(written.where("new").select(key, "count", "batch_start"), batch_id)
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_hourly_changelog(events: DataFrame, key: str, output: str, totals: str, checkpoint: str,
+                           prefix: str = "twitter-stream", max_file_bytes: int = 10 * 1024 * 1024,
+                           available_now: bool = True) -> StreamingQuery:
+    """The text changelog of :func:`start_changelog`, from batches of several landing hours."""
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        slices = 1 + updates.count() // SLICE_LINES
+        ChangelogWriter(output, key, prefix=prefix, max_file_bytes=max_file_bytes, slices=slices)(updates, batch_id)
+
+    return start_hourly_updates(events, key, sink, totals, checkpoint, available_now)
+
+
+def debug_folder(folder: str) -> Callable[[DataFrame, int], None]:
+    """A sink that shows all updates of each batch as JSON lines in a folder of its own."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").json(f"{folder}/batch={batch_id}")
+
+    return show
+
+
 def start_debug_sink(updates: DataFrame, capture_as: str | None = None, folder: str | None = None,
                      checkpoint: str | None = None) -> StreamingQuery:
     """Show every updated count of each batch, none hidden or shortened.
@@ -102,10 +160,7 @@ def start_debug_sink(updates: DataFrame, capture_as: str | None = None, folder:
     """
     writer = updates.writeStream.outputMode("update")
     if folder:
-        def show(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").json(f"{folder}/batch={batch_id}")
-
-        return writer.foreachBatch(show).option("checkpointLocation", checkpoint).start()
+        return writer.foreachBatch(debug_folder(folder)).option("checkpointLocation", checkpoint).start()
     if capture_as:
         return writer.format("memory").queryName(capture_as).start()
     return (writer.format("console").option("numRows", str(2**31 - 1))

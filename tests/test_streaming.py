@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.streaming import changelog as cl
 from tallyloom.streaming.counts import (hashtag_events, read_landed, start_changelog,
-                                        word_events)
+                                        start_hourly_changelog, word_events)
 from tallyloom.streaming.landing import read_landed_table, start_landing
 
 STATUS_SCHEMA = ("seq bigint, arrived_at timestamp, kind string, status_id bigint, "
@@ -113,6 +113,27 @@ def test_restart_and_replay_keep_counts_exact(spark, scratch):
     assert final == {"spark": 4, "data": 2, "Spark": 1, "café": 2}
 
 
+def test_hours_of_one_batch_have_their_own_updates(spark, scratch):
+    land, work = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA), f"{scratch}/w"
+
+    def take_in():
+        stream = read_landed(spark, f"{scratch}/landing", STATUS_SCHEMA, max_files_per_trigger=2)
+        start_hourly_changelog(hashtag_events(stream), "hashtag", f"{work}/out", f"{work}/totals", f"{work}/cp").awaitTermination()
+
+    for i, b in enumerate(BATCHES[:2]):
+        land.land(status_rows(b), f"h{i}")
+    take_in()
+    assert os.listdir(f"{work}/out/twitter-stream") == ["batch=0"]
+    for name in ("0", ".0.crc"):  # as if a crash had come after the output was written
+        if os.path.exists(f"{work}/cp/commits/{name}"):
+            os.remove(f"{work}/cp/commits/{name}")
+    land.land(status_rows(BATCHES[2]), "h2")
+    take_in()
+    assert changelog_rows(spark, work) == [
+        (0, "data", 1), (0, "spark", 2), (1, "Spark", 1), (1, "data", 2),
+        (2, "café", 2), (2, "spark", 4)]
+
+
 def test_files_stay_under_the_size_cap(spark, scratch):
     land = Landing(spark, f"{scratch}/landing", STATUS_SCHEMA)
     tags = [f"tag{i:04d}" for i in range(300)] + ["x" * 150]
